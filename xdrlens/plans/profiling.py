@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from xdrlens.operators import binning, ml, usage
 from xdrlens.operators.correlation import correlation_matrix as corr_matrix
 from xdrlens.operators.quantiles import SortedValues, approx_column_quantiles
+from xdrlens.operators.ranking import top_n
 from xdrlens.plans.common import read_table, sessions
 from xdrlens.plans.overview import cleaned_sessions, overview_per_user
 from xdrlens.schema import APPS_WITHOUT_YOUTUBE, SESSION_DOUBLE_COLUMNS
@@ -182,3 +183,40 @@ def pca_loadings(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.createDataFrame(rows, "feature string, component int, loading double")
 
 
+
+
+# --- extreme values ----------------------------------------------------------
+
+EXTREME_METRICS = ["tcp_dl_retrans_bytes", "rtt_dl_ms", "tp_dl_kbps"]
+
+
+def extreme_values_of(s: DataFrame, metrics: list[str] = EXTREME_METRICS, n: int = 10) -> DataFrame:
+    """Per metric: the ``n`` largest and smallest session values (repeats
+    kept) and the ``n`` most frequent distinct values with their counts.
+
+    Each part is a global top-k (``TakeOrderedAndProject``: every task keeps
+    its own k best rows before the single merge), so no metric is ever
+    gathered into one window partition; value counts are combined map-side.
+    """
+    parts = []
+    for m in metrics:
+        values = s.select(F.col(m).alias("value")).where(F.col("value").isNotNull())
+        top = top_n(values, [F.desc("value")], n)
+        bottom = top_n(values, [F.asc("value")], n)
+        counts = values.groupBy("value").agg(F.count("*").alias("count"))
+        frequent = top_n(counts, [F.desc("count"), F.asc("value")], n)
+        parts += [
+            top.select(F.lit(m).alias("metric"), F.lit("top").alias("kind"), "rank", "value",
+                       F.lit(None).cast("bigint").alias("count")),
+            bottom.select(F.lit(m).alias("metric"), F.lit("bottom").alias("kind"), "rank", "value",
+                          F.lit(None).cast("bigint").alias("count")),
+            frequent.select(F.lit(m).alias("metric"), F.lit("frequent").alias("kind"), "rank", "value", "count"),
+        ]
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
+def extreme_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    return extreme_values_of(sessions(spark, data_dir))
