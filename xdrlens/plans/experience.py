@@ -107,3 +107,17 @@ def experience_cluster_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     for c in ["retrans_dl_bytes", "rtt_dl_ms", "tp_dl_bps"]:
         aggs += [F.avg(c).alias(f"mean_{c}"), F.stddev_samp(c).alias(f"std_{c}")]
     return joined.groupBy("cluster").agg(*aggs)
+
+
+# Reference SQL over the raw session table (\N marks missing text, NaN
+# missing doubles).
+THROUGHPUT_BY_HANDSET_SQL = r"""
+WITH s AS (
+  SELECT NULLIF(handset_type, '\N') AS handset_type,
+         CASE WHEN isnan(tp_dl_kbps) THEN NULL ELSE tp_dl_kbps END AS tp
+  FROM xdr_data)
+SELECT handset_type, COUNT(tp) AS sessions, AVG(tp) AS mean_tp_dl_kbps, STDDEV_SAMP(tp) AS std_tp_dl_kbps,
+       CAST(ROW_NUMBER() OVER (ORDER BY AVG(tp) DESC NULLS LAST, handset_type) AS INTEGER) AS "rank"
+FROM s WHERE handset_type IS NOT NULL
+GROUP BY handset_type
+"""

@@ -257,3 +257,42 @@ def app_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     cleaned = cleaned_sessions(sessions(spark, data_dir))
     per_app = cleaned.select(*[usage.app_bytes_strict(a).alias(a) for a in APP_KEYS])
     return correlation_matrix(per_app, APP_KEYS, APP_KEYS, "row_app", "col_app")
+
+
+# Reference SQL over the raw session table: missing text cells hold the
+# two-character marker \N and missing doubles are NaN.
+TOP_HANDSETS_SQL = r"""
+WITH s AS (SELECT NULLIF(handset_type, '\N') AS handset_type FROM xdr_data)
+SELECT CAST(ROW_NUMBER() OVER (ORDER BY COUNT(*) DESC, handset_type) AS INTEGER) AS "rank",
+       handset_type, COUNT(*) AS sessions
+FROM s WHERE handset_type IS NOT NULL
+GROUP BY handset_type
+ORDER BY sessions DESC, handset_type
+LIMIT 10
+"""
+
+TOP_MANUFACTURERS_SQL = r"""
+WITH s AS (SELECT NULLIF(handset_manufacturer, '\N') AS handset_manufacturer FROM xdr_data)
+SELECT CAST(ROW_NUMBER() OVER (ORDER BY COUNT(*) DESC, handset_manufacturer) AS INTEGER) AS "rank",
+       handset_manufacturer, COUNT(*) AS sessions
+FROM s WHERE handset_manufacturer IS NOT NULL
+GROUP BY handset_manufacturer
+ORDER BY sessions DESC, handset_manufacturer
+LIMIT 3
+"""
+
+USER_BEHAVIOR_SQL = r"""
+WITH s AS (
+  SELECT NULLIF(msisdn, '\N') AS msisdn,
+         CASE WHEN isnan(dur_ms) THEN NULL ELSE dur_ms END AS dur_ms,
+         CASE WHEN isnan(total_dl_bytes) THEN NULL ELSE total_dl_bytes END AS dl,
+         CASE WHEN isnan(total_ul_bytes) THEN NULL ELSE total_ul_bytes END AS ul
+  FROM xdr_data)
+SELECT msisdn, COUNT(*) AS sessions,
+       COALESCE(SUM(dur_ms), 0) AS total_duration_ms,
+       COALESCE(SUM(dl), 0) AS total_dl_bytes,
+       COALESCE(SUM(ul), 0) AS total_ul_bytes,
+       COALESCE(SUM(dl), 0) + COALESCE(SUM(ul), 0) AS total_bytes
+FROM s WHERE msisdn IS NOT NULL
+GROUP BY msisdn
+"""
