@@ -5,6 +5,8 @@ the hourly stream equals the batch aggregate over distinct records."""
 import os
 import shutil
 
+import pytest
+
 from pyspark.sql import functions as F
 
 from helpers import same_rows
@@ -20,8 +22,6 @@ def distinct_batch(spark, folder):
     s = sessions(spark, folder)
     raw = spark.read.parquet(table_path(folder, "xdr_data"))
     fp = stream.fingerprint(stream.RAW_COLUMNS)
-    keyed = stream.IncrementalSessionLoad  # noqa-free reference to keep the module imported
-    del keyed
     from xdrlens.sources.xdr import with_file_position
     pos = with_file_position(raw).select("session_id", *fp)
     firsts = pos.groupBy("_fp1", "_fp2").agg(F.min("session_id").alias("session_id"))
@@ -83,13 +83,19 @@ def test_replayed_batch_is_not_repeated(spark, data_dir, scratch_dir):
     assert again.count() == once
 
 
-def test_hourly_stream_equals_batch(spark, data_dir, scratch_dir):
-    folder = os.path.join(data_dir, "odd")
+@pytest.mark.parametrize("folder,lateness", [
+    # Records arrive in rough time order, within the three days allowed.
+    ("sf0.01", stream.LATENESS),
+    # The odd rows arrive in random order over a month: the bound must cover it.
+    ("odd", "60 days"),
+])
+def test_hourly_stream_equals_batch(spark, data_dir, scratch_dir, folder, lateness):
+    folder = os.path.join(data_dir, folder)
     landing = os.path.join(scratch_dir, "landing")
     os.makedirs(landing)
     split_into_files(spark, folder, landing, 4)
     got = stream.run_hourly_usage(spark, landing, os.path.join(scratch_dir, "h"), os.path.join(scratch_dir, "ck"),
-                                  files_per_trigger=1)
+                                  files_per_trigger=1, lateness=lateness)
     d = distinct_batch(spark, folder).where(F.col("start_ts").isNotNull())
     long = d.select(F.date_trunc("HOUR", "start_ts").cast("timestamp_ntz").alias("window_start"), F.explode(F.array(*[
         F.struct(F.lit(a).alias("app"), (F.coalesce(app_col(a, "dl"), F.lit(0.0)) + F.coalesce(app_col(a, "ul"), F.lit(0.0))).alias("b"))

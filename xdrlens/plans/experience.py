@@ -114,7 +114,7 @@ def experience_cluster_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 THROUGHPUT_BY_HANDSET_SQL = r"""
 WITH s AS (
   SELECT NULLIF(handset_type, '\N') AS handset_type,
-         CASE WHEN isnan(tp_dl_kbps) THEN NULL ELSE tp_dl_kbps END AS tp
+         CASE WHEN isfinite(tp_dl_kbps) OR isinf(tp_dl_kbps) THEN tp_dl_kbps END AS tp
   FROM xdr_data)
 SELECT handset_type, COUNT(tp) AS sessions, AVG(tp) AS mean_tp_dl_kbps, STDDEV_SAMP(tp) AS std_tp_dl_kbps,
        CAST(ROW_NUMBER() OVER (ORDER BY AVG(tp) DESC NULLS LAST, handset_type) AS INTEGER) AS "rank"

@@ -284,9 +284,9 @@ LIMIT 3
 USER_BEHAVIOR_SQL = r"""
 WITH s AS (
   SELECT NULLIF(msisdn, '\N') AS msisdn,
-         CASE WHEN isnan(dur_ms) THEN NULL ELSE dur_ms END AS dur_ms,
-         CASE WHEN isnan(total_dl_bytes) THEN NULL ELSE total_dl_bytes END AS dl,
-         CASE WHEN isnan(total_ul_bytes) THEN NULL ELSE total_ul_bytes END AS ul
+         CASE WHEN isfinite(dur_ms) OR isinf(dur_ms) THEN dur_ms END AS dur_ms,
+         CASE WHEN isfinite(total_dl_bytes) OR isinf(total_dl_bytes) THEN total_dl_bytes END AS dl,
+         CASE WHEN isfinite(total_ul_bytes) OR isinf(total_ul_bytes) THEN total_ul_bytes END AS ul
   FROM xdr_data)
 SELECT msisdn, COUNT(*) AS sessions,
        COALESCE(SUM(dur_ms), 0) AS total_duration_ms,
