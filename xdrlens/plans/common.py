@@ -5,9 +5,15 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.utils import AnalysisException
 
+from xdrlens.schema import SESSION_COLUMNS
 from xdrlens.sources.xdr import load_sessions
 
+# Folder of a data folder holding an already loaded canonical session table
+# (written by a report run or by dump ingest); read instead of the raw file.
+LOADED_SESSIONS = "sessions"
+
 
 def table_path(data_dir: str, name: str) -> str:
     return os.path.join(data_dir, f"{name}.parquet")
@@ -18,5 +24,12 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def sessions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Canonical session table S of the folder's ``xdr_data`` file."""
-    return load_sessions(spark, table_path(data_dir, "xdr_data"))
+    """Canonical session table S of a data folder.
+
+    Read from the folder's loaded table ``sessions`` when there is one (so a
+    multi-step run parses the raw file once), else typed from ``xdr_data``.
+    """
+    try:
+        return spark.read.parquet(os.path.join(data_dir, LOADED_SESSIONS)).select(*SESSION_COLUMNS)
+    except AnalysisException:
+        return load_sessions(spark, table_path(data_dir, "xdr_data"))
