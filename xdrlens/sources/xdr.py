@@ -31,11 +31,13 @@ def with_file_position(df: DataFrame, name: str = "session_id") -> DataFrame:
     w = Window.orderBy("_file").rowsBetween(Window.unboundedPreceding, -1)
     # One row per input file: a window without partitioning is fine here.
     offsets = counts.select("_file", F.coalesce(F.sum("count").over(w), F.lit(0)).alias("_offset"))
+    # The hidden metadata column is taken before the join, which hides it.
     return (
         df.withColumn("_file", F.col("_metadata.file_path"))
+        .withColumn("_row", row_index)
         .join(F.broadcast(offsets), "_file")
-        .withColumn(name, F.col("_offset") + row_index)
-        .drop("_file", "_offset")
+        .withColumn(name, F.col("_offset") + F.col("_row"))
+        .drop("_file", "_offset", "_row")
     )
 
 
