@@ -159,3 +159,40 @@ def test_principal_components_match_numpy(spark):
     assert np.allclose(variances, expected, rtol=1e-6)
     for j in range(3):
         assert np.allclose(cov @ vectors[:, j], variances[j] * vectors[:, j], atol=1e-6)
+
+
+def _fill_then_clip(vals):
+    known = [v for v in vals if v is not None]
+    if not known:
+        return list(vals)
+    m = interp_quantile(known, 0.5)
+    filled = [m if v is None else v for v in vals]
+    q1, q3 = interp_quantile(filled, 0.25), interp_quantile(filled, 0.75)
+    lo, hi = q1 - 1.5 * (q3 - q1), q3 + 1.5 * (q3 - q1)
+    return [min(max(v, lo), hi) for v in filled]
+
+
+@pytest.mark.parametrize("seed", [1, 2, 3])
+def test_overview_cleaning_matches_fill_then_clip(spark, seed):
+    rng = random.Random(seed)
+    n = 401
+    cols = {
+        # Many NULLs and heavy ties around the median.
+        "ties": [None if rng.random() < 0.4 else float(rng.randint(0, 5)) for _ in range(n)],
+        # Heavy tail, some NULLs, median between two values.
+        "tail": [None if rng.random() < 0.1 else rng.lognormvariate(0, 3) for _ in range(n)],
+        # No NULLs.
+        "full": [rng.uniform(-5, 5) for _ in range(n)],
+        # Only NULLs.
+        "empty": [None] * n,
+        # Mostly NULL.
+        "sparse": [float(i) if i % 50 == 0 else None for i in range(n)],
+    }
+    names = list(cols)
+    rows = [(i, *[cols[c][i] for c in names]) for i in range(n)]
+    df = spark.createDataFrame(rows, "i long, " + ", ".join(f"{c} double" for c in names))
+    got = clean.clean_for_overview(df, names).orderBy("i").collect()
+    for c in names:
+        expected = _fill_then_clip(cols[c])
+        actual = [r[c] for r in got]
+        assert actual == pytest.approx(expected, nan_ok=False) if c != "empty" else actual == expected, c

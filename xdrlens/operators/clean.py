@@ -7,12 +7,13 @@ as literal expressions, so the per-row work stays in whole-stage codegen.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from xdrlens.operators.quantiles import approx_column_quantiles, column_quantiles
+from xdrlens.operators.quantiles import SortedValues, approx_column_quantiles, column_quantiles
 from xdrlens.operators.ranking import mode_per_group, unpivot_strings
 
 
@@ -111,7 +112,80 @@ def outliers_replace_zscore(df: DataFrame, columns: Sequence[str], threshold: fl
     return _replace(df, exprs)
 
 
+def _filled_rank_value(i: int, below: int, k: int, median: float, at: dict[int, float]) -> float:
+    """Value at 0-based rank ``i`` of a sorted column after ``k`` NULLs took
+    the median: ranks below ``below`` are unchanged, the next ``k`` hold the
+    median, the rest are shifted by ``k``."""
+    if i < below:
+        return at[i]
+    if i < below + k:
+        return median
+    return at[i - k]
+
+
+def median_fill_fences(
+    df: DataFrame, columns: Sequence[str], k_iqr: float = 1.5
+) -> tuple[dict[str, float], dict[str, tuple[float, float]]]:
+    """Exact medians, and the interquartile fences of the median-filled
+    columns, from a single sort of the values.
+
+    Filling the k NULLs of a column with its median m inserts k copies of m
+    into its sorted order right after the values below m, so each quartile
+    of the filled column is a known rank of the original sort (or m itself).
+    """
+    sv = SortedValues(df, columns)
+    medians = {key[0]: qs[0.5] for key, qs in sv.quantile_map([0.5]).items()}
+    if not medians:
+        sv.release()
+        return {}, {}
+    counts = {r["column"]: r["n"] for r in sv.counts.collect()}
+    total = df.count()
+    median_of = F.element_at(
+        F.create_map(*[x for c, m in medians.items() for x in (F.lit(c), F.lit(float(m)))]), F.col("column"))
+    below = {r["column"]: r["below"] for r in sv.ranked.groupBy("column").agg(
+        F.count_if(F.col("v") < median_of).alias("below")).collect()}
+    plan = {}
+    for c, m in medians.items():
+        k = total - counts[c]
+        idx = []
+        for p in (0.25, 0.75):
+            x = p * (total - 1)
+            idx.append((x, math.floor(x), math.ceil(x)))
+        plan[c] = (k, idx)
+    needed = {}
+    for c, (k, idx) in plan.items():
+        b = below.get(c, 0)
+        needed[c] = [i - k if i >= b + k else i for _, lo, hi in idx for i in (lo, hi)
+                     if not (b <= i < b + k)]
+    values = sv.values_at(needed)
+    sv.release()
+    fences = {}
+    for c, (k, idx) in plan.items():
+        at = {r: v for (col, r), v in values.items() if col == c}
+        b, m = below.get(c, 0), medians[c]
+        q = []
+        for x, lo, hi in idx:
+            vlo = _filled_rank_value(lo, b, k, m, at)
+            vhi = _filled_rank_value(hi, b, k, m, at)
+            q.append(vlo + (vhi - vlo) * (x - lo))
+        iqr = q[1] - q[0]
+        fences[c] = (q[0] - k_iqr * iqr, q[1] + k_iqr * iqr)
+    return medians, fences
+
+
 def clean_for_overview(df: DataFrame, columns: Sequence[str], accuracy: int | None = None) -> DataFrame:
-    """Median fill, then clip to the interquartile fences of the filled column."""
-    filled = impute_median(df, columns, accuracy)
-    return outliers_clip_iqr(filled, columns, accuracy)
+    """Median fill, then clip to the interquartile fences of the filled column.
+
+    Exact statistics come from one sort (``median_fill_fences``); with
+    ``accuracy`` both steps use one-pass approximate quantiles instead.
+    """
+    if accuracy:
+        filled = impute_median(df, columns, accuracy)
+        return outliers_clip_iqr(filled, columns, accuracy)
+    medians, fences = median_fill_fences(df, columns)
+    exprs = {}
+    for c, m in medians.items():
+        lo, hi = fences[c]
+        x = F.coalesce(F.col(c), F.lit(m))
+        exprs[c] = F.when(x < lo, F.lit(lo)).when(x > hi, F.lit(hi)).otherwise(x)
+    return _replace(df, exprs)

@@ -104,6 +104,22 @@ class SortedValues:
             *self.keys, F.col("_q.p").alias("p"), F.col("_q.value").alias("value"), "n"
         )
 
+    def values_at(self, ranks: dict[str, list[int]]) -> dict[tuple[str, int], float]:
+        """Driver-side {(column, rank): value} of 0-based ranks, ungrouped only.
+
+        Reads only the rows at those ranks: one join of the sorted values with
+        the per-partition table, no new sort.
+        """
+        wanted_by_column = {c: sorted(set(r)) for c, r in ranks.items() if r}
+        if not wanted_by_column:
+            return {}
+        entries = []
+        for c, rs in wanted_by_column.items():
+            entries += [F.lit(c), F.array(*[F.lit(int(r)).cast("long") for r in rs])]
+        wanted = F.element_at(F.create_map(*entries), F.col("column"))
+        picks = self._ranked_where(F.coalesce(wanted, F.array().cast("array<bigint>")))
+        return {(r["column"], r["rank"]): r["v"] for r in picks.collect()}
+
     def quantile_map(self, probs: Sequence[float]) -> dict[tuple, dict[float, float | None]]:
         """Driver-side {(group..., column): {p: value}} for ungrouped or few groups."""
         out: dict[tuple, dict[float, float | None]] = {}
