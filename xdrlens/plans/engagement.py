@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from xdrlens.functions.arith import sum_or_zero
 from xdrlens.operators import ml, usage
 from xdrlens.operators.ranking import top_n, top_n_per_group
-from xdrlens.plans.common import sessions
+from xdrlens.plans.common import sessions, sql_double, sql_text, sql_text_number
 from xdrlens.runtime import materialize
 from xdrlens.schema import APP_KEYS, APPS_WITHOUT_OTHER, DIRECTIONS, app_col
 
@@ -175,3 +175,20 @@ def silhouette_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     fitted = ml.kmeans_sweep(z, ENGAGEMENT_Z, [k for k in range(2, 11) if k < n], points=points)
     rows = [(k, c.inertia, ml.silhouette(c, ENGAGEMENT_Z)) for k, c in sorted(fitted.items())]
     return spark.createDataFrame(rows, "k int, inertia double, silhouette double")
+
+
+ENGAGEMENT_KPIS_SQL = f"""
+WITH s AS (
+  SELECT {sql_text("msisdn")} AS msisdn, {sql_text("bearer_id")} AS bearer_id, {sql_double("dur_ms")} AS dur_ms,
+         COALESCE({sql_text_number("http_dl_bytes")}, 0) + COALESCE({sql_text_number("http_ul_bytes")}, 0)
+         + {" + ".join(f"COALESCE({sql_double(f'{a}_{d}_bytes')}, 0)" for a in APP_KEYS for d in ("dl", "ul"))} AS traffic
+  FROM xdr_data),
+u AS (
+  SELECT msisdn, COUNT(bearer_id) AS sessions, COALESCE(SUM(dur_ms / 60000.0), 0) AS total_minutes,
+         COALESCE(SUM(traffic), 0) AS total_traffic_bytes
+  FROM s WHERE msisdn IS NOT NULL GROUP BY msisdn)
+SELECT COUNT(*) AS users, round_even(AVG(sessions), 2) AS avg_sessions,
+       round_even(AVG(total_minutes), 2) AS avg_total_minutes,
+       round_even(AVG(total_traffic_bytes / 1e6), 2) AS avg_total_mb
+FROM u
+"""

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from xdrlens.operators import clean, ml, usage
 from xdrlens.operators.ranking import mode_per_group
-from xdrlens.plans.common import sessions
+from xdrlens.plans.common import sessions, sql_double, sql_text, sql_text_number
 from xdrlens.runtime import broadcast_if_small, materialize
 from xdrlens.schema import NETWORK_COLUMNS
 
@@ -121,3 +121,27 @@ SELECT handset_type, COUNT(tp) AS sessions, AVG(tp) AS mean_tp_dl_kbps, STDDEV_S
 FROM s WHERE handset_type IS NOT NULL
 GROUP BY handset_type
 """
+
+
+RETRANSMISSION_BY_HANDSET_SQL = f"""
+WITH s AS (
+  SELECT {sql_text("handset_type")} AS handset_type, {sql_text_number("tcp_dl_retrans_bytes")} AS r
+  FROM xdr_data)
+SELECT handset_type, COUNT(r) AS sessions, AVG(r) AS mean_retrans_dl_bytes, STDDEV_SAMP(r) AS std_retrans_dl_bytes,
+       CAST(ROW_NUMBER() OVER (ORDER BY AVG(r) DESC NULLS LAST, handset_type) AS INTEGER) AS "rank"
+FROM s WHERE handset_type IS NOT NULL
+GROUP BY handset_type
+"""
+
+USER_TCP_METRICS_SQL = f"""
+WITH s AS (
+  SELECT {sql_text("msisdn")} AS msisdn,
+         COALESCE({sql_text_number("tcp_dl_retrans_bytes")}, 0) + COALESCE({sql_text_number("tcp_ul_retrans_bytes")}, 0) AS retrans,
+         COALESCE({sql_double("total_dl_bytes")}, 0) + COALESCE({sql_double("total_ul_bytes")}, 0) AS total,
+         COALESCE({sql_text_number("rtt_dl_ms")}, 0) + COALESCE({sql_text_number("rtt_ul_ms")}, 0) AS rtt
+  FROM xdr_data)
+SELECT msisdn, CASE WHEN SUM(total) = 0 THEN 0.0 ELSE SUM(retrans) / SUM(total) END AS retrans_ratio,
+       AVG(rtt) AS mean_rtt_ms
+FROM s WHERE msisdn IS NOT NULL
+GROUP BY msisdn
+"""

@@ -13,7 +13,7 @@ from xdrlens.functions.arith import replace_zero_divisor, sum_or_zero
 from xdrlens.operators import clean, usage
 from xdrlens.operators.quantiles import SortedValues
 from xdrlens.operators.ranking import count_top, top_n, top_n_per_group
-from xdrlens.plans.common import sessions, table_path
+from xdrlens.plans.common import sessions, sql_app_bytes, sql_text, table_path
 from xdrlens.runtime import scratch_path
 from xdrlens.schema import (
     APP_KEYS, BATCH_REPORT_COLUMNS, NETWORK_COLUMNS, OVERVIEW_CLEAN_COLUMNS, app_col,
@@ -296,3 +296,23 @@ SELECT msisdn, COUNT(*) AS sessions,
 FROM s WHERE msisdn IS NOT NULL
 GROUP BY msisdn
 """
+
+
+APP_TRAFFIC_TOTALS_SQL = f"""
+WITH s AS (
+  SELECT {", ".join(f"{sql_app_bytes(a)} AS {a}" for a in APP_KEYS)}
+  FROM xdr_data WHERE {sql_text("msisdn")} IS NOT NULL),
+t AS ({" UNION ALL ".join(f"SELECT '{a}' AS app, SUM({a}) AS total_bytes FROM s" for a in APP_KEYS)})
+SELECT app, total_bytes, round_even(total_bytes / 1e9, 2) AS total_gb FROM t
+"""
+
+HOURLY_APP_USAGE_SQL = f"""
+WITH s AS (
+  SELECT hour(try_strptime(trim({sql_text("start_time")}), '%m/%d/%Y %H:%M')) AS hour,
+         {", ".join(f"{sql_app_bytes(a)} AS {a}" for a in APP_KEYS)}
+  FROM xdr_data),
+h AS (
+  SELECT hour, COUNT(*) AS sessions, {", ".join(f"SUM({a}) AS {a}" for a in APP_KEYS)}
+  FROM s WHERE hour IS NOT NULL GROUP BY hour)
+{" UNION ALL ".join(f"SELECT CAST(hour AS INTEGER) AS hour, '{a}' AS app, sessions, {a} AS bytes FROM h" for a in APP_KEYS)}
+"""
