@@ -196,3 +196,32 @@ def test_overview_cleaning_matches_fill_then_clip(spark, seed):
         expected = _fill_then_clip(cols[c])
         actual = [r[c] for r in got]
         assert actual == pytest.approx(expected, nan_ok=False) if c != "empty" else actual == expected, c
+
+
+def test_box_stats_per_group(spark):
+    from xdrlens.operators import binning
+
+    rng = random.Random(11)
+    rows = []
+    # "hot" holds most rows, with far outliers on both sides; NULLs and ties throughout.
+    for i in range(2000):
+        g = "hot" if i % 3 else rng.choice(["a", "b"])
+        v = None if i % 29 == 0 else float(rng.randint(10, 30))
+        rows.append((g, v))
+    rows += [("hot", -500.0), ("hot", 900.0), ("a", 1000.0), ("single", 4.0), ("only_null", None), (None, 3.0)]
+    df = spark.createDataFrame(rows, "g string, v double")
+    got = {r["g"]: r for r in binning.box_stats(df, "g", "v").collect()}
+    groups = {}
+    for g, v in rows:
+        if g is not None and v is not None:
+            groups.setdefault(g, []).append(v)
+    assert set(got) == set(groups)
+    for g, vals in groups.items():
+        q1, med, q3 = (interp_quantile(vals, p) for p in (0.25, 0.5, 0.75))
+        lo, hi = q1 - 1.5 * (q3 - q1), q3 + 1.5 * (q3 - q1)
+        r = got[g]
+        assert r["users"] == len(vals), g
+        assert (r["q1"], r["median"], r["q3"]) == pytest.approx((q1, med, q3)), g
+        assert r["whisker_low"] == min(v for v in vals if v >= lo), g
+        assert r["whisker_high"] == max(v for v in vals if v <= hi), g
+        assert r["outliers"] == sum(1 for v in vals if v < lo or v > hi), g

@@ -94,10 +94,12 @@ def box_stats(df: DataFrame, group_col: str, value_col: str) -> DataFrame:
         (F.col("q1") - 1.5 * (F.col("q3") - F.col("q1"))).alias("_lo"),
         (F.col("q3") + 1.5 * (F.col("q3") - F.col("q1"))).alias("_hi"),
     )
-    # One row per group: small and bounded by the number of groups.
+    # One row per group, read after its aggregation stage: adaptive execution
+    # broadcasts it only when its measured size is under the threshold and
+    # shuffle-joins it otherwise, so many groups cannot flood the executors.
     v = F.col(value_col)
     joined = df.select(group_col, v.cast("double").alias("_v")).where(F.col("_v").isNotNull()).join(
-        F.broadcast(limits.select(group_col, "_lo", "_hi")), group_col
+        limits.select(group_col, "_lo", "_hi"), group_col
     )
     whiskers = joined.groupBy(group_col).agg(
         F.min(F.when(F.col("_v") >= F.col("_lo"), F.col("_v"))).alias("whisker_low"),
