@@ -56,3 +56,24 @@ def test_train_test_split_is_layout_free(spark):
     assert a == b
     share = sum(a.values()) / len(a)
     assert 0.18 < share < 0.22
+
+
+def test_mart_reconcile_lists_only_differences(spark, data_dir):
+    folder = os.path.join(data_dir, "odd")
+    got = marts.mart_reconcile(spark, folder)
+    keys = ["user_id", "app_name"]
+    assert got.groupBy(*keys).count().where("count > 1").count() == 0
+    mart = spark.read.parquet(table_path(folder, "application_metrics")).groupBy(*keys).agg(
+        F.sum("session_count").alias("n"), F.sum("data_volume").alias("v"))
+    fresh = marts.app_totals_per_user(sessions(spark, folder)).select(
+        *keys, F.col("session_count").alias("fn"), F.col("data_volume").alias("fv"))
+    both = mart.join(fresh, keys)
+    agree = both.where(
+        (F.col("n") == F.col("fn"))
+        & ((F.col("v").isNull() & F.col("fv").isNull()) | (F.abs(F.col("v") - F.col("fv")) <= 1e-9 * F.greatest(F.abs("v"), F.abs("fv"))))
+    )
+    listed = got.where("status = 'differs'")
+    assert listed.count() + agree.count() == both.count()
+    assert listed.join(agree, keys, "left_semi").count() == 0
+    assert got.where("status = 'only_stored'").count() == mart.join(fresh, keys, "left_anti").count()
+    assert got.where("status = 'only_fresh'").count() == fresh.join(mart, keys, "left_anti").count()

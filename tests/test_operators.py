@@ -225,3 +225,57 @@ def test_box_stats_per_group(spark):
         assert r["whisker_low"] == min(v for v in vals if v >= lo), g
         assert r["whisker_high"] == max(v for v in vals if v <= hi), g
         assert r["outliers"] == sum(1 for v in vals if v < lo or v > hi), g
+
+
+def _brute_reconcile(stored, fresh, tol=1e-9):
+    def sums(rows):
+        out = {}
+        for k, a, b in rows:
+            if k is None:
+                continue
+            acc = out.setdefault(k, [None, None])
+            for i, v in enumerate((a, b)):
+                if v is not None:
+                    acc[i] = v if acc[i] is None else acc[i] + v
+        return out
+
+    s, f = sums(stored), sums(fresh)
+
+    def same(a, b):
+        return (a is None and b is None) or (a is not None and b is not None and abs(a - b) <= tol * max(abs(a), abs(b)))
+
+    out = {}
+    for k in set(s) | set(f):
+        if k not in f:
+            out[k] = "only_stored"
+        elif k not in s:
+            out[k] = "only_fresh"
+        elif not all(same(x, y) for x, y in zip(s[k], f[k])):
+            out[k] = "differs"
+    nulls = [("only_stored", r) for r in stored if r[0] is None] + [("only_fresh", r) for r in fresh if r[0] is None]
+    return out, nulls
+
+
+def test_reconcile_against_brute_force(spark):
+    from xdrlens.operators.reconcile import reconcile
+
+    rng = random.Random(5)
+    stored, fresh = [], []
+    for i in range(400):
+        k = f"u{i % 120}"
+        stored.append((k, rng.choice([None, 1, 2]), rng.choice([None, 1.5, 2.25])))
+    for i in range(500):
+        k = f"u{(i % 150) + 20}"
+        fresh.append((k, rng.choice([1, 2]), rng.choice([None, 1.5])))
+    # One hot key on both sides, equal in total; a repeated stored key that
+    # only matches once summed; float sums in another order; NULL keys.
+    stored += [("hot", 1, 0.1)] * 300 + [("rep", 2, 1.0), ("rep", 3, 2.0), (None, 1, 1.0)]
+    fresh += [("hot", 300, 0.1 * 300)] + [("rep", 5, 3.0), (None, 1, 1.0)]
+    schema = "k string, n long, v double"
+    got = reconcile(spark.createDataFrame(stored, schema), spark.createDataFrame(fresh, schema), ["k"], ["n", "v"])
+    rows = got.collect()
+    expected, nulls = _brute_reconcile(stored, fresh)
+    assert {r["k"]: r["status"] for r in rows if r["k"] is not None} == expected
+    assert sorted(r["status"] for r in rows if r["k"] is None) == sorted(s for s, _ in nulls)
+    assert "hot" not in expected and "rep" not in expected
+    assert set(got.columns) == {"k", "stored_n", "stored_v", "fresh_n", "fresh_v", "status"}
