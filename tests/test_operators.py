@@ -279,3 +279,38 @@ def test_reconcile_against_brute_force(spark):
     assert sorted(r["status"] for r in rows if r["k"] is None) == sorted(s for s, _ in nulls)
     assert "hot" not in expected and "rep" not in expected
     assert set(got.columns) == {"k", "stored_n", "stored_v", "fresh_n", "fresh_v", "status"}
+
+
+def test_lateness_by_clock_hour_against_brute_force(spark):
+    import datetime as dt
+
+    from xdrlens.operators.lateness import lateness_by_clock_hour
+
+    rng = random.Random(9)
+    base = dt.datetime(2026, 4, 1)
+    rows, t = [], base
+    for i in range(600):
+        # Mostly forward in time, often behind, sometimes far behind; repeated
+        # times and missing times included.
+        step = rng.choice([0, 60, 600, 3600, -1800, -7200, -86400 * 2])
+        t = t + dt.timedelta(seconds=step)
+        rows.append((i, None if i % 53 == 0 else t))
+    df = spark.createDataFrame(rows, "pos long, ts timestamp_ntz")
+    got = {r["clock_hour"]: r for r in lateness_by_clock_hour(df, "pos", "ts", chunk_rows=37).collect()}
+
+    expected, clock = {}, None
+    for _, ts in rows:
+        if ts is None:
+            continue
+        late = clock is not None and ts < clock
+        lag = int((clock - ts).total_seconds()) if late else 0
+        clock = ts if clock is None else max(clock, ts)
+        e = expected.setdefault(clock.replace(minute=0, second=0, microsecond=0), [0, 0, 0])
+        e[0] += 1
+        e[1] += late
+        e[2] = max(e[2], lag)
+    assert set(got) == set(expected)
+    for h, (n, late, lag) in expected.items():
+        r = got[h]
+        assert (r["records"], r["late_records"], r["max_lag_seconds"]) == (n, late, lag), h
+        assert r["late_share"] == pytest.approx(late / n)

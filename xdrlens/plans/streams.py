@@ -10,7 +10,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from xdrlens.plans.common import table_path
+from xdrlens.operators.lateness import lateness_by_clock_hour
+from xdrlens.plans.common import sessions, table_path
 from xdrlens.runtime import scratch_path
 from xdrlens.streaming import sessions as stream
 
@@ -36,3 +37,16 @@ def hourly_usage_stream(spark: SparkSession, data_dir: str, target: str | None =
     target = target or scratch_path(spark, "hourly-usage")
     checkpoint = checkpoint or f"{target}_checkpoint"
     return stream.run_hourly_usage(spark, session_source(data_dir), target, checkpoint)
+
+
+def late_arrival_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How late session records arrive, per hour of the stream's clock.
+
+    Records are taken in file order, the order the streaming jobs read them;
+    the clock is the latest start time read so far. Per clock hour: records,
+    records whose start time lies behind the clock, their share and the
+    largest lag in seconds. The largest lag over all hours is the smallest
+    watermark delay under which ``hourly_usage_stream`` drops no record.
+    """
+    s = sessions(spark, data_dir).select("session_id", "start_ts")
+    return lateness_by_clock_hour(s, "session_id", "start_ts")
