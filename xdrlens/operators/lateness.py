@@ -14,8 +14,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from xdrlens.runtime import broadcast_if_small
-
 # Records per chunk: one task sorts at most this many rows.
 CHUNK_ROWS = 1 << 22
 
@@ -31,6 +29,8 @@ def with_arrival_lag(df: DataFrame, order_col: str, time_col: str, chunk_rows: i
     timed = df.where(F.col(time_col).isNotNull()).withColumn("_chunk", F.floor(F.col(order_col) / F.lit(chunk_rows)))
     chunk_max = timed.groupBy("_chunk").agg(F.max(time_col).alias("_chunk_max"))
     # One row per chunk; the ordered window over chunks is small by construction.
+    # It is joined on the chunk, the key the running maximum below is
+    # partitioned by, so the rows are shuffled once for both.
     before = chunk_max.select(
         "_chunk", F.max("_chunk_max").over(Window.orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)).alias("_prior")
     )
@@ -38,7 +38,7 @@ def with_arrival_lag(df: DataFrame, order_col: str, time_col: str, chunk_rows: i
     clock = F.greatest(F.col("_prior"), F.max(time_col).over(within))
     t = F.col(time_col)
     return (
-        timed.join(broadcast_if_small(before), "_chunk", "left")
+        timed.join(before, "_chunk", "left")
         .withColumn("clock_before", clock)
         .withColumn("late", F.coalesce(t < F.col("clock_before"), F.lit(False)))
         .withColumn(
