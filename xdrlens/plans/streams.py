@@ -45,8 +45,9 @@ def late_arrival_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     Records are taken in file order, the order the streaming jobs read them;
     the clock is the latest start time read so far. Per clock hour: records,
     records whose start time lies behind the clock, their share and the
-    largest lag in seconds. The largest lag over all hours is the smallest
-    watermark delay under which ``hourly_usage_stream`` drops no record.
+    largest lag in seconds. With a watermark delay of at least the largest
+    lag over all hours, ``hourly_usage_stream`` drops no record, however the
+    records are cut into micro-batches.
     """
     s = sessions(spark, data_dir).select("session_id", "start_ts")
     return lateness_by_clock_hour(s, "session_id", "start_ts")
