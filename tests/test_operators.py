@@ -314,3 +314,38 @@ def test_lateness_by_clock_hour_against_brute_force(spark):
         r = got[h]
         assert (r["records"], r["late_records"], r["max_lag_seconds"]) == (n, late, lag), h
         assert r["late_share"] == pytest.approx(late / n)
+
+
+@pytest.mark.parametrize("accuracy", [20, 10000])
+def test_bracketed_quantiles_match_brute_force(spark, grouped, accuracy):
+    from xdrlens.operators.quantiles import bracketed_quantiles
+
+    probs = [0.0, 0.1, 0.25, 0.5, 0.75, 0.9, 1.0]
+    got = {(r["g"], r["column"], r["p"]): (r["value"], r["n"])
+           for r in bracketed_quantiles(grouped, ["v"], probs, ["g"], accuracy, sort_below=0).collect()}
+    by_group = {}
+    for r in grouped.collect():
+        if r["v"] is not None:
+            by_group.setdefault(r["g"], []).append(r["v"])
+    assert {(g, p) for g, _, p in got} == {(g, p) for g in by_group for p in probs}
+    for g, vals in by_group.items():
+        for p in probs:
+            value, n = got[(g, "v", p)]
+            assert n == len(vals)
+            assert value == pytest.approx(interp_quantile(vals, p)), (g, p)
+
+
+def test_bracketed_quantiles_ungrouped_with_hot_value(spark):
+    from xdrlens.operators.quantiles import bracketed_quantiles
+
+    rng = random.Random(3)
+    # Column "a": one value on a third of the rows; "b": continuous; "c": constant; "d": all NULL.
+    rows = [(7.0 if i % 3 == 0 else rng.uniform(0, 100), rng.gauss(0, 1), 1.0, None) for i in range(5000)]
+    df = spark.createDataFrame(rows, "a double, b double, c double, d double")
+    probs = [0.25, 0.5, 0.75]
+    got = {(r["column"], r["p"]): r["value"] for r in bracketed_quantiles(df, ["a", "b", "c", "d"], probs, accuracy=500, sort_below=0).collect()}
+    assert {c for c, _ in got} == {"a", "b", "c"}
+    for i, c in enumerate("abc"):
+        vals = [r[i] for r in rows]
+        for p in probs:
+            assert got[(c, p)] == pytest.approx(interp_quantile(vals, p)), (c, p)

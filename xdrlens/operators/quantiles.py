@@ -171,3 +171,122 @@ def approx_column_quantiles(
         if values is not None:
             out[c] = dict(zip(probs, values))
     return out
+
+
+# Below this many values (rows times columns) one full sort is cheaper than
+# the three passes of the bracketed method.
+SORT_BELOW = 50_000_000
+
+
+def bracketed_quantiles(
+    df: DataFrame,
+    columns: Sequence[str],
+    probs: Sequence[float],
+    group_cols: Sequence[str] = (),
+    accuracy: int = 10000,
+    sort_below: int = SORT_BELOW,
+    values: int | None = None,
+) -> DataFrame:
+    """Exact interpolated quantiles that sort only the values near each one.
+
+    Same result as ``exact_quantiles``, long form (*group_cols, column, p,
+    value, n), without sorting every value:
+
+    1. one pass builds a ``percentile_approx`` sketch per (group, column)
+       and reads values ``lo`` and ``hi`` a little below and above each
+       wanted position, so the exact quantile lies between them;
+    2. one pass counts, per bracket, the values below ``lo``, equal to
+       ``lo``, equal to ``hi`` and strictly between, and keeps only the
+       strictly-between values, about 4/accuracy of the rows per quantile
+       (equal values are counted, never carried, so a value repeated on a
+       third of all rows adds nothing to the sort);
+    3. those few values are ranked with ``SortedValues``, offset by the
+       counts below them.
+
+    The sketch's rank bound is checked on the counts; should a bracket miss
+    its position, the whole call falls back to the full sort, so the result
+    is exact either way.
+
+    Each pass re-reads ``df``, which only pays off once a full sort would
+    move a large shuffle: inputs of at most ``sort_below`` values (rows times
+    columns, from one row count) take the full sort directly. A caller that
+    already knows the number of non-null values passes it as ``values``.
+    """
+    if (values if values is not None else df.count() * len(columns)) <= sort_below:
+        return exact_quantiles(df, columns, probs, group_cols)
+    g = list(group_cols)
+    keys = [*g, "column"]
+    probs = [float(p) for p in probs]
+    k = len(probs)
+    long = unpivot_values(df, columns, g)
+    d = 2.0 / accuracy
+    marks = [max(0.0, p - d) for p in probs] + [min(1.0, p + d) for p in probs]
+    sketch = long.groupBy(*keys).agg(
+        F.count("*").alias("_n"), F.percentile_approx("v", F.array(*[F.lit(q) for q in marks]), accuracy).alias("_b")
+    )
+    # One row per (group, column), kept so the size check and the joins do
+    # not rebuild it: broadcast when small, else a shuffle join.
+    sketch = materialize(sketch)
+    tagged = long.join(broadcast_if_small(sketch), keys)
+    v, b = F.col("v"), F.col("_b")
+    counts = tagged.groupBy(*keys).agg(
+        F.first("_n").alias("_n"),
+        F.first("_b").alias("_b"),
+        *[F.count_if(v < b[i]).alias(f"_below{i}") for i in range(k)],
+        *[F.count_if(v == b[i]).alias(f"_eqlo{i}") for i in range(k)],
+        *[F.count_if((v > b[i]) & (v < b[k + i])).alias(f"_mid{i}") for i in range(k)],
+        *[F.count_if(v == b[k + i]).alias(f"_eqhi{i}") for i in range(k)],
+    )
+    brackets = counts.select(
+        *keys,
+        "_n",
+        F.explode(F.array(*[
+            F.struct(
+                F.lit(i).alias("_i"), F.lit(probs[i]).alias("p"), b[i].alias("lo"), b[k + i].alias("hi"),
+                F.col(f"_below{i}").alias("below"), F.col(f"_eqlo{i}").alias("eq_lo"),
+                F.col(f"_mid{i}").alias("mid"), F.col(f"_eqhi{i}").alias("eq_hi"),
+            )
+            for i in range(k)
+        ])).alias("_e"),
+    ).select(*keys, "_n", "_e.*").withColumnRenamed("column", "_col")
+    brackets = materialize(brackets)
+
+    inside = tagged.select(
+        *keys, "v",
+        F.explode(F.filter(F.sequence(F.lit(0), F.lit(k - 1)), lambda i: (v > b[i]) & (v < b[i + k]))).alias("_i"),
+    ).withColumnRenamed("column", "_col")
+    offsets = brackets.select(*g, "_col", "_i", "_n", (F.col("below") + F.col("eq_lo")).alias("_off"))
+    mid_rows = inside.join(broadcast_if_small(offsets), [*g, "_col", "_i"])
+    sv = SortedValues(mid_rows, ["v"], [*g, "_col", "_i", "_off", "_n"])
+    p_of = F.element_at(F.array(*[F.lit(p) for p in probs]), F.col("_i") + 1)
+    x = p_of * (F.col("_n") - 1)
+    local = F.array_distinct(F.array(F.floor(x).cast("long") - F.col("_off"), F.ceil(x).cast("long") - F.col("_off")))
+    picks = sv._ranked_where(local).groupBy(*g, "_col", "_i").agg(
+        F.map_from_entries(F.collect_list(F.struct("rank", "v"))).alias("_m")
+    )
+
+    joined = brackets.join(picks, [*g, "_col", "_i"], "left")
+    pos = F.col("p") * (F.col("_n") - 1)
+    off = F.col("below") + F.col("eq_lo")
+
+    def value_at(r):
+        return (
+            F.when((r >= F.col("below")) & (r < off), F.col("lo"))
+            .when((r >= off) & (r < off + F.col("mid")), F.element_at("_m", r - off))
+            .when(
+                (F.col("lo") != F.col("hi")) & (r >= off + F.col("mid")) & (r < off + F.col("mid") + F.col("eq_hi")),
+                F.col("hi"),
+            )
+        )
+
+    lo_v, hi_v = value_at(F.floor(pos).cast("long")), value_at(F.ceil(pos).cast("long"))
+    result = materialize(joined.select(
+        *g, F.col("_col").alias("column"), "p",
+        (lo_v + (hi_v - lo_v) * (pos - F.floor(pos))).alias("value"),
+        F.col("_n").cast("long").alias("n"),
+        (lo_v.isNotNull() & hi_v.isNotNull()).alias("_ok"),
+    ))
+    sv.release()
+    if result.where(~F.col("_ok")).limit(1).count():
+        return exact_quantiles(df, columns, probs, group_cols)
+    return result.drop("_ok")

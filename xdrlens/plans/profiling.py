@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from xdrlens.operators import binning, ml, usage
 from xdrlens.operators.correlation import correlation_matrix as corr_matrix
-from xdrlens.operators.quantiles import SortedValues, approx_column_quantiles
+from xdrlens.operators.quantiles import approx_column_quantiles, bracketed_quantiles
 from xdrlens.operators.ranking import top_n
 from xdrlens.plans.common import read_table, sessions
 from xdrlens.plans.overview import cleaned_sessions, overview_per_user
@@ -21,18 +21,22 @@ PCA_FEATURES = ["sessions", "total_duration_ms", "total_dl_bytes", "total_ul_byt
 
 
 def describe(df: DataFrame, columns: list[str]) -> DataFrame:
-    """Count, mean, sample deviation, min, quartiles and max per column."""
+    """Count, mean, sample deviation, min, quartiles and max per column.
+
+    The moments come from one aggregation whose single row (five figures per
+    column) is read on the driver; its counts size the quartile method.
+    """
     aggs = []
     for c in columns:
         aggs += [F.count(c).alias(f"{c}__n"), F.avg(c).alias(f"{c}__mean"), F.stddev_samp(c).alias(f"{c}__std"),
-                 F.min(c).alias(f"{c}__min"), F.max(c).alias(f"{c}__max")]
-    one = df.agg(*aggs)
-    entries = [F.struct(F.lit(c).alias("column_name"), F.col(f"{c}__n").alias("count"),
-                        F.col(f"{c}__mean").alias("mean"), F.col(f"{c}__std").alias("std"),
-                        F.col(f"{c}__min").cast("double").alias("min"), F.col(f"{c}__max").cast("double").alias("max"))
-               for c in columns]
-    basic = one.select(F.explode(F.array(*entries)).alias("e")).select("e.*")
-    q = SortedValues(df, columns).quantiles([0.25, 0.5, 0.75])
+                 F.min(c).cast("double").alias(f"{c}__min"), F.max(c).cast("double").alias(f"{c}__max")]
+    row = df.agg(*aggs).first()
+    basic = df.sparkSession.createDataFrame(
+        [(c, row[f"{c}__n"], row[f"{c}__mean"], row[f"{c}__std"], row[f"{c}__min"], row[f"{c}__max"]) for c in columns],
+        "column_name string, count long, mean double, std double, min double, max double",
+    )
+    total = sum(row[f"{c}__n"] for c in columns)
+    q = bracketed_quantiles(df, columns, [0.25, 0.5, 0.75], values=total)
     wide = q.groupBy(F.col("column").alias("column_name")).agg(
         *[F.max(F.when(F.col("p") == p, F.col("value"))).alias(n) for p, n in [(0.25, "p25"), (0.5, "p50"), (0.75, "p75")]]
     )
