@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from xdrlens.operators.quantiles import SortedValues, approx_column_quantiles, column_quantiles
+from xdrlens.operators.quantiles import SortedValues, approx_column_quantiles, bracketed_quantiles
 from xdrlens.operators.ranking import mode_per_group, unpivot_strings
 
 
@@ -53,9 +53,17 @@ def impute_mode(df: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 
 def _quantiles(df, columns, probs, accuracy):
+    """{column: {p: value}}: approximate with ``accuracy``, else exact.
+
+    Exact values come from ``bracketed_quantiles``, which sorts every value
+    of a small input and only the values near each quantile of a large one.
+    """
     if accuracy:
         return approx_column_quantiles(df, columns, probs, accuracy)
-    return column_quantiles(df, columns, probs)
+    out: dict[str, dict[float, float]] = {}
+    for r in bracketed_quantiles(df, columns, probs).collect():
+        out.setdefault(r["column"], {})[r["p"]] = r["value"]
+    return out
 
 
 def iqr_fences(
