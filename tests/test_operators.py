@@ -349,3 +349,17 @@ def test_bracketed_quantiles_ungrouped_with_hot_value(spark):
         vals = [r[i] for r in rows]
         for p in probs:
             assert got[(c, p)] == pytest.approx(interp_quantile(vals, p)), (c, p)
+
+
+def test_bracketed_quantiles_degenerate_inputs(spark):
+    from xdrlens.operators.quantiles import bracketed_quantiles
+
+    # Constant columns leave nothing strictly inside any bracket.
+    const = spark.createDataFrame([(1.0, None), (1.0, 2.0), (1.0, 2.0)] * 50, "a double, b double")
+    got = sorted(tuple(r) for r in bracketed_quantiles(const, ["a", "b"], [0.0, 0.5, 1.0], sort_below=0).collect())
+    assert got == [("a", p, 1.0, 150) for p in (0.0, 0.5, 1.0)] + [("b", p, 2.0, 100) for p in (0.0, 0.5, 1.0)]
+    one = spark.createDataFrame([(5.0,)], "a double")
+    assert sorted(tuple(r) for r in bracketed_quantiles(one, ["a"], [0.25, 0.5], sort_below=0).collect()) == [
+        ("a", 0.25, 5.0, 1), ("a", 0.5, 5.0, 1)]
+    empty = spark.createDataFrame([], "a double")
+    assert bracketed_quantiles(empty, ["a"], [0.5], sort_below=0).collect() == []
