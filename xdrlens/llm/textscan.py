@@ -15,6 +15,8 @@ import numpy as np
 import pyarrow as pa
 
 CHUNK_BYTES = 2_000_000
+# Rows of a chunk are numbered with 12 bits in combined sort keys.
+CHUNK_ROWS = 4096
 
 _BASE = 0x9E3779B97F4A7C15
 _BASE_INVERSE = pow(_BASE, -1, 1 << 64)
@@ -116,7 +118,7 @@ def chunks(texts: pa.Array, limit: int = CHUNK_BYTES) -> Iterator[Chunk]:
     first = 0
     while first < len(texts):
         last = int(np.searchsorted(offsets, offsets[first] + limit, side="right")) - 1
-        last = min(max(last, first + 1), len(texts))
+        last = min(max(last, first + 1), first + CHUNK_ROWS, len(texts))
         yield Chunk(first, data[offsets[first]:offsets[last]], offsets[first:last + 1] - offsets[first])
         first = last
 
