@@ -121,7 +121,7 @@ def undecided_runs(shared: DataFrame) -> DataFrame:
     return (
         shared.where("NOT whole").groupBy("anchor", "content")
         .agg(F.count("*").alias("copies"), F.min(F.struct("_k1", "_k2", "start", "size")).alias("at"))
-        .select("copies", "at.*")
+        .select("anchor", "content", "copies", "at.*")
     )
 
 

@@ -102,8 +102,8 @@ class Chunk:
         return len(self.offsets) - 1
 
 
-def chunks(texts: pa.Array, limit: int = CHUNK_BYTES) -> Iterator[Chunk]:
-    """Split a string column into chunks of about ``limit`` bytes; null reads as empty."""
+def chunks(texts: pa.Array, limit: int = CHUNK_BYTES, rows: int = CHUNK_ROWS) -> Iterator[Chunk]:
+    """Split a text column into chunks of about ``limit`` bytes and at most ``rows`` rows; null reads as empty."""
     if isinstance(texts, pa.ChunkedArray):
         texts = texts.combine_chunks()
     if texts.null_count:
@@ -118,7 +118,7 @@ def chunks(texts: pa.Array, limit: int = CHUNK_BYTES) -> Iterator[Chunk]:
     first = 0
     while first < len(texts):
         last = int(np.searchsorted(offsets, offsets[first] + limit, side="right")) - 1
-        last = min(max(last, first + 1), first + CHUNK_ROWS, len(texts))
+        last = min(max(last, first + 1), first + rows, len(texts))
         yield Chunk(first, data[offsets[first]:offsets[last]], offsets[first:last + 1] - offsets[first])
         first = last
 
