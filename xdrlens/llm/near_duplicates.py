@@ -39,7 +39,7 @@ def shingle_sets(chunk: ts.Chunk, shingle: int) -> tuple[np.ndarray, np.ndarray]
     A key is the row number (12 bits) and 52 bits of the shingle's hash. A text
     with fewer words than a shingle has one item, its whole word sequence.
     """
-    words = ts.words(chunk, lower=True)
+    words = ts.words(chunk, codes=ts.BYTE_CODES_LOWER)
     counts = words.counts
     full = counts >= shingle
     at = ts.ranges(words.offsets[:-1][full], counts[full] - shingle + 1)

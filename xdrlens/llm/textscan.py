@@ -137,11 +137,14 @@ class Words:
         return np.diff(self.offsets)
 
 
-def words(chunk: Chunk, lower: bool = False) -> Words:
-    """Maximal runs of bytes that are no separators; they never cross texts."""
+def words(chunk: Chunk, codes: np.ndarray = BYTE_CODES, gaps: np.ndarray = SEPARATORS) -> Words:
+    """Maximal runs of bytes outside ``gaps``; they never cross texts.
+
+    Words with equal ``codes`` of their bytes have equal hashes.
+    """
     n = len(chunk.data)
     inside = np.zeros(n + 2, dtype=bool)
-    np.logical_not(SEPARATORS[chunk.data], out=inside[1:-1])
+    np.logical_not(gaps[chunk.data], out=inside[1:-1])
     opens = inside[1:-1] & ~inside[:-2]
     closes = inside[1:-1] & ~inside[2:]
     edges = chunk.offsets[:-1][chunk.offsets[:-1] < n]
@@ -150,7 +153,7 @@ def words(chunk: Chunk, lower: bool = False) -> Words:
     closes[lasts] = inside[1:-1][lasts]
     starts = np.flatnonzero(opens)
     ends = np.flatnonzero(closes) + 1
-    prefix = prefix_hashes((BYTE_CODES_LOWER if lower else BYTE_CODES)[chunk.data])
+    prefix = prefix_hashes(codes[chunk.data])
     return Words(starts, ends, span_hashes(prefix, starts, ends), np.searchsorted(starts, chunk.offsets))
 
 
