@@ -46,7 +46,8 @@ def repeated_windows(texts: DataFrame, shared: DataFrame, width: int) -> DataFra
     """Window starts (``_k1, _k2, start, size`` = 1) found twice among the undecided runs."""
     wanted = repeats.undecided_runs(shared).groupBy("_k1", "_k2").agg(
         F.collect_list(F.struct("start", "size", "copies")).alias("_runs"))
-    hashed = texts.dropDuplicates(["_k1", "_k2"]).join(wanted, ["_k1", "_k2"]).select(
+    # Joined like the texts of the final result, so that Spark shuffles them once for both.
+    hashed = texts.join(wanted, ["_k1", "_k2"], "left").where("_runs IS NOT NULL").dropDuplicates(["_k1", "_k2", "_id"]).select(
         "_k1", "_k2", F.explode(F.arrays_zip(F.col("_runs").alias("run"), _window_hashes(width)("_text", "_runs").alias("hashes"))).alias("r"))
     windows = hashed.select(
         "_k1", "_k2", F.col("r.run.start").alias("first"), (F.col("r.run.copies") == 1).alias("open"),
