@@ -13,7 +13,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from xdrlens.llm import repeats
@@ -28,7 +28,8 @@ GRAM_BYTES = 32
 SHARD_RUNS = 2048
 SHARD_BYTES = 1_500_000
 
-_FOUND = "_k1 long, _k2 int, start int, size int, window long"
+_FOUND = "_k1 long, _k2 int, start int, size int, part long, windows binary"
+_WINDOW = np.dtype([("hash", "<u8"), ("_k1", "<i8"), ("_k2", "<i4"), ("start", "<i4"), ("open", "?")])
 
 
 def _slices(width: int) -> object:
@@ -74,7 +75,7 @@ def _shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
 
 
 def _search(width: int):
-    """Repeated starts of the runs of each shard, and all windows of shared anchors."""
+    """Repeated starts of the runs of each shard, and lists for merging shards of one anchor."""
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in _shards(batches):
@@ -92,22 +93,58 @@ def _search(width: int):
             closes = again & ~np.append(again[1:] & (row[1:] == row[:-1]), False)
             at, end = np.flatnonzero(opens), np.flatnonzero(closes)
             r = row[at]
-            yield _found(ids[0][r], ids[1][r], ids[2][r] + at - chunk.offsets[r], end - at + 1, np.zeros(len(at), dtype=np.int64))
-            spread = np.flatnonzero(np.asarray(table["shards"]) > 1)
-            if len(spread):
-                windows = ts.rolling_hashes(ts.BYTE_CODES[chunk.data], width) | np.uint64(1)
-                sizes = ids[3][spread].astype(np.int64)
-                at = ts.ranges(chunk.offsets[spread], sizes)
-                r = np.repeat(spread, sizes)
-                yield _found(ids[0][r], ids[1][r], ids[2][r] + at - chunk.offsets[r], alone[r].astype(np.int64), ts.signed(windows[at]))
+            yield _found(ids[0][r], ids[1][r], ids[2][r] + at - chunk.offsets[r], end - at + 1)
+            anchors = np.asarray(table["anchor"])
+            parts = np.asarray(table["shards"])
+            for anchor in np.unique(anchors[parts > 1]):
+                yield from _for_merging(chunk, ids, alone, np.flatnonzero(anchors == anchor), int(anchor), int(parts[anchors == anchor][0]), width)
 
     return search
 
 
-def _found(k1, k2, start, size, window) -> pa.RecordBatch:
+def _for_merging(chunk, ids, alone, runs, anchor: int, parts: int, width: int) -> Iterator[pa.RecordBatch]:
+    """The distinct windows of one shard of a large anchor, sorted and dealt to parts by hash."""
+    sizes = ids[3][runs].astype(np.int64)
+    at, r = ts.ranges(chunk.offsets[runs], sizes), np.repeat(runs, sizes)
+    hashes, first, counts = np.unique(ts.rolling_hashes(ts.BYTE_CODES[chunk.data], width)[at], return_index=True, return_counts=True)
+    at, r = at[first], r[first]
+    windows = np.empty(len(hashes), dtype=_WINDOW)
+    windows["hash"], windows["_k1"], windows["_k2"] = hashes, ids[0][r], ids[1][r]
+    windows["start"] = ids[2][r] + at - chunk.offsets[r]
+    windows["open"] = alone[r] & (counts == 1)  # else the window is known to be repeated
+    part = ts.mix(hashes) % np.uint64(parts)
+    names = ts.signed(ts.mix(np.arange(parts, dtype=np.uint64) + np.uint64(anchor % (1 << 64))))
+    none = np.zeros(parts, dtype=np.int32)
+    yield _found(none, none, none, none, names, [windows[part == p].tobytes() for p in range(parts)])
+
+
+def _merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Windows found in several shards: each shard's list is looked up in all of them by binary search."""
+    rest: dict[int, list[bytes]] = {}
+    for batch in batches:
+        for name, windows in zip(batch.column("part").to_pylist(), batch.column("windows").to_pylist()):
+            if rest and name not in rest:
+                yield from _merged(rest.popitem()[1])
+            rest.setdefault(name, []).append(windows)
+    if rest:
+        yield from _merged(rest.popitem()[1])
+
+
+def _merged(shards: list[bytes]) -> Iterator[pa.RecordBatch]:
+    lists = [np.frombuffer(s, dtype=_WINDOW) for s in shards]
+    everything = np.sort(np.concatenate([w["hash"] for w in lists]))
+    for windows in lists:
+        found = np.searchsorted(everything, windows["hash"], side="right") - np.searchsorted(everything, windows["hash"]) > 1
+        new = windows[found & windows["open"]]
+        yield _found(new["_k1"], new["_k2"], new["start"], np.ones(len(new)))
+
+
+def _found(k1, k2, start, size, part=None, windows=None) -> pa.RecordBatch:
+    n = len(k1)
     return pa.RecordBatch.from_arrays(
-        [pa.array(k1, pa.int64()), pa.array(k2, pa.int32()), pa.array(start.astype(np.int32)), pa.array(size.astype(np.int32)),
-         pa.array(window, pa.int64())], names=["_k1", "_k2", "start", "size", "window"])
+        [pa.array(np.asarray(x).astype(kind)) for x, kind in ((k1, np.int64), (k2, np.int32), (start, np.int32), (size, np.int32))]
+        + [pa.nulls(n, pa.int64()) if part is None else pa.array(part), pa.array([None] * n if windows is None else windows, pa.binary())],
+        names=["_k1", "_k2", "start", "size", "part", "windows"])
 
 
 def repeated_strings(texts: DataFrame, shared: DataFrame, width: int, shard_runs: int = SHARD_RUNS) -> DataFrame:
@@ -115,16 +152,14 @@ def repeated_strings(texts: DataFrame, shared: DataFrame, width: int, shard_runs
     runs = repeats.undecided_runs(shared)
     anchors = runs.groupBy("anchor").agg(F.ceil(F.count("*") / shard_runs).cast("int").alias("shards"))
     placed = runs.join(anchors, "anchor").withColumn("shard", F.xxhash64("anchor", F.pmod("content", "shards")))
-    wanted = placed.groupBy("_k1", "_k2").agg(F.collect_list(F.struct("start", "size", "copies", "shards", "shard")).alias("_runs"))
+    wanted = placed.groupBy("_k1", "_k2").agg(F.collect_list(F.struct("start", "size", "copies", "anchor", "shards", "shard")).alias("_runs"))
     cut = texts.dropDuplicates(["_k1", "_k2"]).join(wanted, ["_k1", "_k2"]).select(
         "_k1", "_k2", F.explode(F.arrays_zip(F.col("_runs").alias("run"), _slices(width)("_text", "_runs").alias("data"))).alias("r"))
     found = materialize(
         cut.select("_k1", "_k2", "r.run.*", "r.data").repartition("shard").sortWithinPartitions("shard")
         .mapInArrow(_search(width), _FOUND))
-    # Anchors with several shards: a window may be repeated in another shard only.
-    merged = found.where("window <> 0").withColumn("n", F.count("*").over(Window.partitionBy("window"))).where("n > 1 AND size = 1")
-    columns = ["_k1", "_k2", "start", "size"]
-    return found.where("window = 0").select(columns).union(merged.select(columns))
+    merged = found.where("part IS NOT NULL").repartition("part").sortWithinPartitions("part").mapInArrow(_merge, _FOUND)
+    return found.where("part IS NULL").union(merged).select("_k1", "_k2", "start", "size")
 
 
 def _kept_bytes(width: int) -> object:
