@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from xdrlens.llm import textscan as ts
 from xdrlens.llm.components import connected_components
 from xdrlens.llm.repeats import document_keys
-from xdrlens.runtime import materialize
+from xdrlens.runtime import broadcast_if_small, materialize
 
 BASE = 1.2
 RATE = 20.0
@@ -30,6 +30,10 @@ REGISTERS = BANDS * BAND_ROWS
 # with leaders that differ from bucket to bucket.
 SMALL_BUCKET = 24
 
+# The texts to compare are found by broadcasting up to this many keys of 20 bytes;
+# for more keys the texts are shuffled.
+BROADCAST_KEYS = 200_000
+
 _GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -153,8 +157,8 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, texts: DataFrame, shingle: int
         .where(100 * F.least("size_a", "size_b") >= percent * F.greatest("size_a", "size_b"))
         .withColumn("estimate", estimate).where(F.col("estimate") >= percent / 100 - error).select("a", "b"))
     needed = likely.select(F.col("a").alias("node")).union(likely.select("b")).distinct()
-    read = sets.join(needed, "node").select("node", "_k1", "_k2").join(texts, ["_k1", "_k2"]).dropDuplicates(["node"])
-    read = read.select("node", "_text")
+    keys = materialize(sets.join(needed, "node").select("node", "_k1", "_k2"))
+    read = texts.join(broadcast_if_small(keys, BROADCAST_KEYS), ["_k1", "_k2"]).dropDuplicates(["node"]).select("node", "_text")
     return (
         likely.join(read.withColumnsRenamed({"node": "b", "_text": "text_b"}), "b")
         .join(read.withColumnsRenamed({"node": "a", "_text": "text_a"}), "a")
@@ -168,23 +172,28 @@ def _buckets(sets: DataFrame) -> DataFrame:
     return sets.select("node", F.explode(key).alias("band"))
 
 
-def _first_pairs(sets: DataFrame) -> DataFrame:
-    """Every set with the smallest one of each of its buckets."""
+def _shared_buckets(sets: DataFrame) -> DataFrame:
+    """(band, node, first, n) for buckets with several sets; ``first`` is the smallest of the ``n``."""
     buckets = _buckets(sets)
-    leaders = buckets.groupBy("band").agg(F.min("node").alias("a"), F.count("*").alias("n")).where("n > 1").select("band", "a")
-    return buckets.join(leaders, "band").where("node <> a").select("a", F.col("node").alias("b")).distinct()
+    several = buckets.groupBy("band").agg(F.min("node").alias("first"), F.count("*").alias("n")).where("n > 1")
+    return buckets.join(several, "band")
+
+
+def _first_pairs(shared: DataFrame) -> DataFrame:
+    """Every set with the smallest one it shares a bucket with: at most one pair per set."""
+    return shared.groupBy(F.col("node").alias("b")).agg(F.min("first").alias("a")).where("a <> b").select("a", "b")
 
 
-def _further_pairs(sets: DataFrame, groups: DataFrame) -> DataFrame:
+def _further_pairs(shared: DataFrame, groups: DataFrame) -> DataFrame:
     """Pairs of one bucket that are in different groups so far."""
-    members = _buckets(sets).join(groups, "node", "left").select(
-        "band", "node", F.coalesce("component", "node").alias("part"))
-    leader = F.min_by(F.struct("node", "part"), F.xxhash64("node", "band"))
+    members = shared.join(groups, "node", "left").select("band", "node", "n", F.coalesce("component", "node").alias("part"))
+    # Two leaders of each bucket: its smallest set, and one that differs from bucket to bucket.
+    set_part = F.struct("node", "part")
     mixed = members.groupBy("band").agg(
-        F.count("*").alias("n"), F.min("part").alias("low"), F.max("part").alias("high"), leader.alias("leader")
-    ).where("low <> high").select("band", "n", "leader")
+        F.min("part").alias("low"), F.max("part").alias("high"),
+        F.array(F.min(set_part), F.min_by(set_part, F.xxhash64("node", "band"))).alias("leaders")).where("low <> high").select("band", "leaders")
     open_members = members.join(mixed, "band")
-    led = open_members.where("part <> leader.part").select(
+    led = open_members.select("node", "part", F.explode("leaders").alias("leader")).where("part <> leader.part").select(
         F.least("node", "leader.node").alias("a"), F.greatest("node", "leader.node").alias("b"))
     few = open_members.where(F.col("n") <= SMALL_BUCKET).select("band", "node", "part")
     other = few.select("band", F.col("node").alias("other"), F.col("part").alias("other_part"))
@@ -210,9 +219,10 @@ def group_near_duplicates(
     sets = materialize(
         sketches.where("size > 0").groupBy("node")
         .agg(F.min(F.struct("_k1", "_k2", "size", "registers")).alias("one")).select("node", "one.*"))
-    links = materialize(_confirmed(_first_pairs(sets), sets, texts, shingle, percent))
+    shared = materialize(_shared_buckets(sets))
+    links = materialize(_confirmed(_first_pairs(shared), sets, texts, shingle, percent))
     groups = connected_components(links)
-    more = materialize(_confirmed(_further_pairs(sets, groups), sets, texts, shingle, percent))
+    more = materialize(_confirmed(_further_pairs(shared, groups), sets, texts, shingle, percent))
     if not more.isEmpty():
         groups = connected_components(links.union(more))
     return sketches.drop("registers").join(groups, "node", "left").select(
