@@ -29,6 +29,10 @@ CANDIDATE = r"[A-Za-z0-9+/_-]{20,}"
 # Log-likelihood ratio per character pair above which a candidate is a secret.
 LEAST_RATIO = 0.5
 
+# Weight of even chances in the model of random (True) and of ordinary strings.
+# Random strings may use any alphabet, whichever the samples happen to have.
+EVEN_SHARE = {True: 0.5, False: 0.01}
+
 
 def match_spans(text: Column, kind: str, pattern: str, group: int, least: int) -> Column:
     """Leftmost matches that do not overlap, as (start, order of kind, end).
@@ -77,15 +81,18 @@ def train_ratios(docs: DataFrame) -> list[float]:
         F.struct(F.lit(False).alias("random"), words.alias("strings")))).alias("s"))
     pairs = samples.select("s.random", F.explode("s.strings").alias("string")).select("random", F.explode(_pair_codes(F.col("string"))).alias("pair"))
     size = len(ALPHABET)
-    counts = {True: [1.0] * size * size, False: [1.0] * size * size}
+    counts = {True: [0] * size * size, False: [0] * size * size}
     for row in pairs.where("pair >= 0").groupBy("random", "pair").count().collect():
-        counts[row["random"]][row["pair"]] += row["count"]
-    ratios = []
-    for first in range(size):
-        cells = slice(first * size, (first + 1) * size)
-        random, ordinary = counts[True][cells], counts[False][cells]
-        ratios += [math.log(r / sum(random)) - math.log(o / sum(ordinary)) for r, o in zip(random, ordinary)]
-    return ratios
+        counts[row["random"]][row["pair"]] = row["count"]
+
+    def chance(random: bool, pair: int) -> float:
+        """Probability of the second character after the first, mixed with an even one."""
+        first = pair // size * size
+        total = sum(counts[random][first:first + size])
+        seen = counts[random][pair] / total if total else 1 / size
+        return (1 - EVEN_SHARE[random]) * seen + EVEN_SHARE[random] / size
+
+    return [math.log(chance(True, i) / chance(False, i)) for i in range(size * size)]
 
 
 def random_string_spans(text: Column, ratios: list[float], least: float = LEAST_RATIO) -> Column:
