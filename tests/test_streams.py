@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from helpers import same_rows
+from xdrlens.streaming.sessions import fingerprint
 from xdrlens.plans.common import sessions, table_path
 from xdrlens.schema import APP_KEYS, SESSION_COLUMNS, app_col
 from xdrlens.streaming import sessions as stream
@@ -103,3 +104,9 @@ def test_hourly_stream_equals_batch(spark, data_dir, scratch_dir, folder, latene
     expected = long.groupBy("window_start", F.col("e.app").alias("app")).agg(
         F.count("*").alias("sessions"), F.sum("e.b").alias("bytes"))
     same_rows([tuple(r) for r in got.collect()], [tuple(r) for r in expected.collect()], rel=1e-9)
+
+
+def test_fingerprints_tell_records_apart_by_where_a_null_stands(spark):
+    rows = [("5", None), (None, "5"), ("5", "5"), (None, None), ("5", None)]
+    keyed = spark.createDataFrame(rows, "a string, b string").select("a", "b", *fingerprint(["a", "b"]))
+    assert keyed.select("_fp1").distinct().count() == keyed.select("_fp2").distinct().count() == 4

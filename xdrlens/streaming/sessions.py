@@ -43,9 +43,13 @@ def session_file_stream(spark: SparkSession, source: str, files_per_trigger: int
 
 
 def fingerprint(columns: list[str]) -> list[Column]:
-    """Two independent 64-bit hashes of ``columns`` (a 128-bit record key)."""
+    """Two independent 64-bit hashes of ``columns`` (a 128-bit record key).
+
+    Spark's hashes skip NULLs, so the places of the NULLs are hashed as well.
+    """
     cells = [F.col(f"`{c}`") for c in columns]
-    return [F.xxhash64(*cells).alias("_fp1"), F.xxhash64(F.lit("record"), *cells).alias("_fp2")]
+    nulls = F.concat(*[F.when(c.isNull(), "1").otherwise("0") for c in cells])
+    return [F.xxhash64(nulls, *cells).alias("_fp1"), F.xxhash64(F.lit("record"), nulls, *cells).alias("_fp2")]
 
 
 def typed_cells(types: dict[str, str]) -> list[str]:
