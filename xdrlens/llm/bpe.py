@@ -24,10 +24,10 @@ from xdrlens.llm import textscan as ts
 NEVER = np.int64(1 << 40)
 
 # Distinct words whose tokens a worker keeps between batches.
-REMEMBERED_WORDS = 600_000
+REMEMBERED_WORDS = 400_000
 
 # Bytes of text encoded together; equal words within them are encoded once.
-ENCODING_CHUNK = 3_000_000
+ENCODING_CHUNK = 1_000_000
 OTHER, LETTER, NUMBER, SPACE = range(4)
 
 # Unicode's White_Space characters.
@@ -50,24 +50,32 @@ def byte_symbols() -> dict[str, int]:
     return {chr(b): b for b in plain} | {chr(0x100 + i): b for i, b in enumerate(rest)}
 
 
-class Vocabulary:
-    """Tokens, merges and a trie as arrays, built from a tokenizer file's JSON."""
+class TokenTable:
+    """The bytes of all tokens, which is all that decoding needs."""
 
-    def __init__(self, source: bytes):
-        spec = json.loads(source)
+    def __init__(self, spec: dict):
         symbols = byte_symbols()
         ids = spec["model"]["vocab"]
         self.added = {t["content"].encode(): t["id"] for t in spec["added_tokens"]}
-        size = max([*ids.values(), *self.added.values()]) + 1
-        tokens = [b""] * size
+        self.tokens = [b""] * (max([*ids.values(), *self.added.values()]) + 1)
         for text, i in ids.items():
-            tokens[i] = bytes(symbols[c] for c in text)
-        plain = {t: i for i, t in enumerate(tokens) if t}
+            self.tokens[i] = bytes(symbols[c] for c in text)
         for text, i in self.added.items():
-            tokens[i] = text
-        self.data = np.frombuffer(b"".join(tokens), dtype=np.uint8)
-        self.lengths = np.array([len(t) for t in tokens])
+            self.tokens[i] = text
+        self.data = np.frombuffer(b"".join(self.tokens), dtype=np.uint8)
+        self.lengths = np.array([len(t) for t in self.tokens])
         self.starts = np.cumsum(self.lengths) - self.lengths
+
+
+class Vocabulary:
+    """Merges and a trie of the tokens as arrays, built from a tokenizer file's JSON."""
+
+    def __init__(self, source: bytes):
+        spec = json.loads(source)
+        table = TokenTable(spec)
+        ids, tokens, self.added = spec["model"]["vocab"], table.tokens, table.added
+        size = len(tokens)
+        plain = {tokens[i]: i for i in ids.values() if i not in self.added.values()}
         self.of_byte = np.array([plain[bytes([b])] for b in range(256)])
         # Merges: the rank at which each token arises, and its two parts.
         self.rank = np.full(size, -1, dtype=np.int64)
@@ -276,6 +284,11 @@ def vocabulary(source: bytes) -> Vocabulary:
     return Vocabulary(source)
 
 
+@functools.lru_cache(maxsize=2)
+def token_table(source: bytes) -> TokenTable:
+    return TokenTable(json.loads(source))
+
+
 def _added_spans(raw: bytes, added: dict[bytes, int], offsets: np.ndarray) -> list[tuple[int, int]]:
     """Byte ranges of added tokens, leftmost first and the longest at one place."""
     if not any(a in raw for a in added):
@@ -379,7 +392,7 @@ def decode(ids: Column, spark: SparkSession, source: bytes) -> Column:
     shipped = spark.sparkContext.broadcast(source)
 
     def run(packed: pa.Array) -> pa.Array:
-        vocab = vocabulary(shipped.value)
+        vocab = token_table(shipped.value)
         out = []
         for chunk in ts.chunks(packed):
             tokens = np.frombuffer(chunk.data.tobytes(), dtype="<u4").astype(np.int64)

@@ -14,7 +14,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 
-CHUNK_BYTES = 2_000_000
+CHUNK_BYTES = 1_000_000
 # Rows of a chunk are numbered with 12 bits in combined sort keys.
 CHUNK_ROWS = 4096
 
