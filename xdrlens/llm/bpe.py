@@ -126,19 +126,17 @@ class Vocabulary:
         return self.heads[at], self.counts[at]
 
     def _build_trie(self, tokens: dict[bytes, int]) -> None:
-        """Dense transitions of the inner nodes; leaves are numbered after them."""
+        """Transitions as sorted keys (node and next byte); leaves are numbered after inner nodes."""
         children: dict[bytes, set[bytes]] = {b"": set()}
         for token in tokens:
             for end in range(1, len(token) + 1):
                 children.setdefault(token[:end - 1], set()).add(token[:end])
         nodes = {prefix: i for i, prefix in enumerate([*children, *(t for t in tokens if t not in children)])}
         self.inner = len(children)
-        self.steps = np.full((self.inner, 256), -1, dtype=np.int32)
-        for prefix, longer in children.items():
-            row = self.steps[nodes[prefix]]
-            for child in longer:
-                row[child[-1]] = nodes[child]
-        self.steps = self.steps.ravel()
+        steps = np.array([(nodes[p] * 256 + c[-1], nodes[c]) for p, longer in children.items() for c in longer])
+        steps = steps[np.argsort(steps[:, 0])]
+        self.step_keys = np.append(steps[:, 0], np.iinfo(np.int64).max)
+        self.step_nodes = np.append(steps[:, 1], -1)
         self.accepts = np.full(len(nodes), -1, dtype=np.int32)
         for token, i in tokens.items():
             self.accepts[nodes[token]] = i
@@ -178,7 +176,9 @@ class Vocabulary:
             best = np.zeros(len(live), dtype=np.int64)
             reach, going, place = at.copy(), np.arange(len(live)), at.copy()
             while len(going):
-                node = self.steps[node * 256 + data[place]]
+                keys = node * 256 + data[place]
+                step = np.searchsorted(self.step_keys, keys)
+                node = np.where(self.step_keys[step] == keys, self.step_nodes[step], -1)
                 place = place + 1
                 on = node >= 0
                 going, node, place = going[on], node[on], place[on]
@@ -186,7 +186,7 @@ class Vocabulary:
                 hit = token >= 0
                 best[going[hit]], reach[going[hit]] = token[hit], place[hit]
                 on = (node < self.inner) & (place < ends[live[going]])
-                going, node, place = going[on], node[on].astype(np.int64), place[on]
+                going, node, place = going[on], node[on], place[on]
             words.append(live)
             tokens.append(best)
             more = reach < ends[live]
