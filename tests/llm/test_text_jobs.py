@@ -1,8 +1,9 @@
 """Operators over documents against brute-force versions on small odd tables."""
 
 import collections
-import hashlib
+import itertools
 import os
+import random
 import re
 
 import pytest
@@ -92,6 +93,29 @@ def test_near_duplicates_follow_the_jaccard_similarity(spark, nothing):
     assert near_duplicates.drop_near_duplicates(nothing).count() == 0
 
 
+def test_large_buckets_lose_no_link(spark, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "SMALL_BUCKET", 4)
+    monkeypatch.setattr(near_duplicates, "BLOCK_SETS", 8)
+    draw = random.Random(5)
+    # Variants of one text: most pairs lie a little below or above the wanted similarity.
+    texts = []
+    for i in range(120):
+        words = [f"v{j}" for j in range(80)]
+        for j in draw.sample(range(80), draw.randint(2, 7)):
+            words[j] = f"x{i}y{j}"
+        texts.append(" ".join(words))
+    sets = [set(zip(t.split(), t.split()[1:])) for t in texts]
+    group = list(range(len(texts)))
+    for a, b in itertools.combinations(range(len(texts)), 2):
+        if 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b]):
+            group = [group[a] if g == group[b] else g for g in group]
+    assert len(set(group)) > 10
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r["doc_id"]: r["label"] for r in near_duplicates.group_near_duplicates(table, shingle=2).collect()}
+    parts = lambda labels: sorted(sorted(i for i, x in enumerate(labels) if x == label) for label in set(labels))
+    assert parts([found[i] for i in range(len(texts))]) == parts(group)
+
+
 def test_tokens_equal_those_of_the_tokenizers_library(docs, rows):
     from tokenizers import Tokenizer
 
@@ -119,8 +143,8 @@ def test_statistics_and_rules(docs, nothing, spark):
 
 def test_secrets_are_found_and_masked(spark, nothing):
     # Made-up credentials for this test.
-    secret, key, random = "api_key = 'Zx81kQp0'", "AKIA" + "Q7" * 10, "q9Zt4Xw7Lk2Pv8Rb3Ny6Hd1"
-    texts = [f"é {secret} and {key}", f"token: ab {random} end", "internationalisation of ordinaryidentifiernames", None, ""]
+    secret, key, noise = "api_key = 'Zx81kQp0'", "AKIA" + "Q7" * 10, "q9Zt4Xw7Lk2Pv8Rb3Ny6Hd1"
+    texts = [f"é {secret} and {key}", f"token: ab {noise} end", "internationalisation of ordinaryidentifiernames", None, ""]
     words = [f"{c}ebracrossingsandthequickbrownfoxjumpsoverlazydogs" for c in "ABCDEFGHIJKLMNOPQRSTUVWXYZ"]
     texts.append(" ".join(words))
     table = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "doc_id long, text string")

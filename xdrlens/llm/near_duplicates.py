@@ -26,9 +26,14 @@ BAND_ROWS = 6
 BANDS = 42
 REGISTERS = BANDS * BAND_ROWS
 
-# In buckets up to this size all pairs are compared, in larger ones each member
-# with leaders that differ from bucket to bucket.
+# In buckets up to this size all pairs of sets are joined. In larger ones each member
+# first meets leaders that differ from bucket to bucket; what they leave in different
+# groups is compared in blocks of about BLOCK_SETS sets.
 SMALL_BUCKET = 24
+BLOCK_SETS = 256
+# Shingles of a block, and columns of its membership matrix held at a time.
+BLOCK_ITEMS = 500_000
+BLOCK_COLUMNS = 8192
 
 # The texts to compare are found by broadcasting up to this many keys of 20 bytes;
 # for more keys the texts are shuffled.
@@ -147,6 +152,12 @@ def _linked(shingle: int, percent: int) -> object:
     return F.arrow_udf(compare, "boolean")
 
 
+def _texts_of(nodes: DataFrame, sets: DataFrame, texts: DataFrame) -> DataFrame:
+    """(node, _text) with one text for each of the distinct ``nodes``."""
+    keys = materialize(sets.join(nodes, "node").select("node", "_k1", "_k2"))
+    return texts.join(broadcast_if_small(keys, BROADCAST_KEYS), ["_k1", "_k2"]).dropDuplicates(["node"]).select("node", "_text")
+
+
 def _confirmed(pairs: DataFrame, sets: DataFrame, texts: DataFrame, shingle: int, percent: int) -> DataFrame:
     """The pairs (a, b) of sets that are linked: sizes and registers first, then whole texts."""
     side = lambda s: sets.select(F.col("node").alias(s), *[F.col(c).alias(f"{c}_{s}") for c in ("size", "registers", "_k1", "_k2")])
@@ -157,8 +168,7 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, texts: DataFrame, shingle: int
         .where(100 * F.least("size_a", "size_b") >= percent * F.greatest("size_a", "size_b"))
         .withColumn("estimate", estimate).where(F.col("estimate") >= percent / 100 - error).select("a", "b"))
     needed = likely.select(F.col("a").alias("node")).union(likely.select("b")).distinct()
-    keys = materialize(sets.join(needed, "node").select("node", "_k1", "_k2"))
-    read = texts.join(broadcast_if_small(keys, BROADCAST_KEYS), ["_k1", "_k2"]).dropDuplicates(["node"]).select("node", "_text")
+    read = _texts_of(needed, sets, texts)
     return (
         likely.join(read.withColumnsRenamed({"node": "b", "_text": "text_b"}), "b")
         .join(read.withColumnsRenamed({"node": "a", "_text": "text_a"}), "a")
@@ -201,6 +211,80 @@ def _further_pairs(shared: DataFrame, groups: DataFrame) -> DataFrame:
     return led.union(every).distinct()
 
 
+def _set_bytes(shingle: int) -> object:
+    """All shingle hashes of a text, eight bytes each, in rising order."""
+
+    def pack(texts: pa.Array) -> pa.Array:
+        out = []
+        for chunk in ts.chunks(texts):
+            keys, sizes = shingle_sets(chunk, shingle)
+            out += [part.tobytes() for part in np.split(keys & np.uint64((1 << 52) - 1), np.cumsum(sizes)[:-1])]
+        return pa.array(out, pa.binary())
+
+    return F.arrow_udf(pack, "binary")
+
+
+def _overlaps(a: list[np.ndarray], b: list[np.ndarray]) -> np.ndarray:
+    """Intersection sizes of every set in ``a`` with every set in ``b``, as products of membership matrices."""
+    common = np.intersect1d(np.concatenate(a), np.concatenate(b))
+    places = [[np.searchsorted(common, s[np.isin(s, common, assume_unique=True)]) for s in side] for side in (a, b)]
+    out = np.zeros((len(a), len(b)))
+    for first in range(0, len(common), BLOCK_COLUMNS):
+        matrices = []
+        for side in places:
+            matrix = np.zeros((len(side), BLOCK_COLUMNS), dtype=np.float32)
+            for row, at in enumerate(side):
+                matrix[row, at[slice(*np.searchsorted(at, [first, first + BLOCK_COLUMNS]))] - first] = 1
+            matrices.append(matrix)
+        out += matrices[0] @ matrices[1].T
+    return out
+
+
+def _block_links(percent: int) -> object:
+    """Linked pairs between two blocks of sets, one for each pair of groups."""
+
+    def compare(left: pa.Table, right: pa.Table) -> pa.Table:
+        sets = [[np.frombuffer(x, np.uint64) for x in t["items"].to_pylist()] for t in (left, right)]
+        links = []
+        if sets[0] and sets[1]:
+            common = _overlaps(*sets)
+            either = np.array([len(x) for x in sets[0]])[:, None] + np.array([len(x) for x in sets[1]]) - common
+            parts = [t["part"].to_numpy() for t in (left, right)]
+            x, y = np.nonzero((100 * common >= percent * either) & (parts[0][:, None] != parts[1]))
+            first = np.unique(np.stack([parts[0][x], parts[1][y]]), axis=1, return_index=True)[1]
+            links = [left["node"].to_numpy()[x[first]], right["node"].to_numpy()[y[first]]]
+        return pa.table(links or [pa.array([], pa.int64())] * 2, names=["a", "b"])
+
+    return compare
+
+
+def _crowded_links(shared: DataFrame, groups: DataFrame, sets: DataFrame, texts: DataFrame, shingle: int, percent: int) -> DataFrame:
+    """Links between different groups in large buckets, found on full sets.
+
+    Every set outside a bucket's main group is compared with the whole bucket.
+    Both sides are cut into blocks of bounded size, and each pair of blocks is a
+    group of its own, so that a bucket with very many sets is spread over many tasks.
+    """
+    members = shared.where(F.col("n") > SMALL_BUCKET).join(groups, "node", "left").join(sets.select("node", "size"), "node").select(
+        "band", "node", "size", F.coalesce("component", "node").alias("part"))
+    blocks = lambda sets, items: F.greatest(F.ceil(sets / BLOCK_SETS), F.ceil(items / BLOCK_ITEMS))
+    mixed = (
+        members.groupBy("band", "part").agg(F.count("*").alias("sets"), F.sum("size").alias("items")).groupBy("band")
+        .agg(F.max(F.struct("sets", "items", "part")).alias("main"), F.sum("sets").alias("sets"), F.sum("items").alias("items"))
+        .where("main.sets < sets")
+        .select("band", F.col("main.part").alias("main"), blocks(F.col("sets"), F.col("items")).alias("all_blocks"),
+                blocks(F.col("sets") - F.col("main.sets"), F.col("items") - F.col("main.items")).alias("other_blocks")))
+    crowded = materialize(members.drop("size").join(mixed, "band"))
+    items = _texts_of(crowded.select("node").distinct(), sets, texts).select("node", _set_bytes(shingle)("_text").alias("items"))
+    filled = materialize(crowded.join(items, "node"))
+    own = lambda n: F.pmod(F.xxhash64("node"), n)
+    each = lambda n: F.explode(F.sequence(F.lit(0).cast("long"), F.col(n) - 1))
+    others = filled.where("part <> main").select("band", "node", "part", "items", own("other_blocks").alias("other"), each("all_blocks").alias("block"))
+    everyone = filled.select("band", "node", "part", "items", each("other_blocks").alias("other"), own("all_blocks").alias("block"))
+    key = ["band", "other", "block"]
+    return others.groupBy(*key).cogroup(everyone.groupBy(*key)).applyInArrow(_block_links(percent), "a long, b long").distinct()
+
+
 def group_near_duplicates(
     docs: DataFrame, shingle: int = 5, percent: int = 80, id_column: str = "doc_id", text_column: str = "text",
 ) -> DataFrame:
@@ -224,7 +308,11 @@ def group_near_duplicates(
     groups = connected_components(links)
     more = materialize(_confirmed(_further_pairs(shared, groups), sets, texts, shingle, percent))
     if not more.isEmpty():
-        groups = connected_components(links.union(more))
+        links = links.union(more)
+        groups = connected_components(links)
+    rest = materialize(_crowded_links(shared, groups, sets, texts, shingle, percent))
+    if not rest.isEmpty():
+        groups = connected_components(links.union(rest))
     return sketches.drop("registers").join(groups, "node", "left").select(
         id_column, "_k1", "_k2", "size", F.when(F.col("size") > 0, F.coalesce("component", "node")).alias("label"))
 
