@@ -34,17 +34,16 @@ def connected_components(links: DataFrame) -> DataFrame:
     The component is the smallest node reachable. Alternating large and small
     stars (Kiveris et al. 2014) need about log(n) turns. Every turn is written
     to the checkpoint folder, so lost executors cost one turn at most. Nulls
-    and loops are ignored; an empty table gives an empty result.
+    and loops are ignored; an empty table gives an empty result. Known groups can
+    be passed as links (node, component) beside new ones, which takes few turns.
     """
     edges = materialize(
         links.where("a IS NOT NULL AND b IS NOT NULL AND a <> b")
         .select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct())
-    state = None
-    while True:
+    content = lambda: edges.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
+    before, after = None, content()
+    while before != after:
         edges = materialize(_stars(_stars(edges, True), False))
-        new = edges.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
-        if new == state:
-            break
-        state = new
+        before, after = after, content()
     return edges.select(F.col("a").alias("node"), F.col("b").alias("component")).union(
         edges.select(F.col("b").alias("node"), F.col("b").alias("component")).distinct())

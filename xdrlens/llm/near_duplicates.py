@@ -308,11 +308,10 @@ def group_near_duplicates(
     groups = connected_components(links)
     more = materialize(_confirmed(_further_pairs(shared, groups), sets, texts, shingle, percent))
     if not more.isEmpty():
-        links = links.union(more)
-        groups = connected_components(links)
+        groups = connected_components(groups.union(more).toDF("a", "b"))
     rest = materialize(_crowded_links(shared, groups, sets, texts, shingle, percent))
     if not rest.isEmpty():
-        groups = connected_components(links.union(rest))
+        groups = connected_components(groups.union(rest).toDF("a", "b"))
     return sketches.drop("registers").join(groups, "node", "left").select(
         id_column, "_k1", "_k2", "size", F.when(F.col("size") > 0, F.coalesce("component", "node")).alias("label"))
 
