@@ -78,6 +78,26 @@ def test_repeated_strings(docs, nothing, rows, shard_runs):
     assert byte_passages.remove_repeated_strings(nothing).count() == 0
 
 
+def test_every_period_of_text_that_repeats_itself(spark):
+    texts = []
+    for period in range(1, 52):
+        line = " ".join(f"p{period}w{i}" for i in range(period))
+        texts.append(" ".join([line] * max(3, 70 // period)))
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    words = [t.split() for t in texts]
+    expected = {i: sum(gone) for i, gone in enumerate(windows_removed(words, 35))}
+    assert expected[27] == 84
+    found = passages.remove_repeated_passages(table).select("doc_id", F.col("_passages")["n_removed"]).collect()
+    assert dict(map(tuple, found)) == expected
+
+    draw = random.Random(3)
+    raw = [bytes(draw.choices(range(33, 127), k=period)) * max(3, 100 // period) for period in range(1, 52)]
+    table = spark.createDataFrame([(i, b.decode()) for i, b in enumerate(raw)], "doc_id long, text string")
+    expected = {i: sum(gone) for i, gone in enumerate(windows_removed(raw, 50))}
+    found = byte_passages.remove_repeated_strings(table, width=50, gram=12).select("doc_id", F.col("_strings")["n_removed"]).collect()
+    assert dict(map(tuple, found)) == expected
+
+
 def test_near_duplicates_follow_the_jaccard_similarity(spark, nothing):
     base = [f"v{i}" for i in range(40)]
     texts = [" ".join(base), " ".join(base[:39]), " ".join(base[:30]), "X", "x", "", None, " ".join(base).upper()]

@@ -35,15 +35,17 @@ def byte_items(chunk: ts.Chunk) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _looped_windows(grams: np.ndarray, anchors: np.ndarray, reach: int) -> np.ndarray:
-    """Starts of windows that hold their anchor gram at two places.
+    """Starts of windows in runs that can hold equal windows: their anchor gram has two places.
 
     A gram is an anchor if it equals the largest anchor among the windows it
-    lies in. Text that repeats itself has equal anchors next to each other.
+    lies in. Text that repeats itself has equal anchors next to each other. At
+    a distance of ``reach`` no window holds both, but the windows of the first
+    are followed at once by those of the second, in the same run.
     """
     padding = np.zeros(reach - 1, dtype=np.uint64)
     largest = ~ts.sliding_min(~np.concatenate([padding, anchors, padding]), reach)
     places = np.flatnonzero(grams == largest)
-    near = (grams[places[1:]] == grams[places[:-1]]) & (np.diff(places) < reach)
+    near = (grams[places[1:]] == grams[places[:-1]]) & (np.diff(places) <= reach)
     return places[1:][near] - reach + 1
 
 
