@@ -179,6 +179,24 @@ def test_secrets_are_found_and_masked(spark, nothing):
     assert secrets.redact_secrets(nothing, secrets.train_ratios(nothing)).count() == 0
 
 
+def test_identifiers_are_ordinary_and_random_strings_are_not(spark, sf_dir):
+    ordinary = """get_user_profile_by_identifier how-to-bake-bread-at-home-today /usr/local/share/applications
+        MAX_CONNECTION_RETRY_COUNT getUserProfileByIdentifier AbstractSingletonProxyFactoryBean /var/log/nginx/access_log
+        src/main/java/org/apache/spark/sql ubuntu-22-04-lts-amd64-server DEFAULT_BUFFER_SIZE_BYTES
+        why-python-3-is-10-times-faster kubernetes-dashboard-proxy -------------------------- 12345678901234567890""".split()
+    # Random strings made up for this test, as keys and tokens have them.
+    draw = random.Random(11)
+    upper, lower, digits = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz", "0123456789"
+    alphabets = [upper + "234567", lower + digits, upper + lower + digits, upper + lower + digits + "+/", upper + lower + digits + "_-"]
+    noise = [(n, "".join(draw.choices(a, k=32))) for n, a in enumerate(alphabets) for _ in range(300)]
+    ratios = secrets.train_ratios(spark.read.parquet(f"{sf_dir}/documents.parquet"))
+    table = spark.createDataFrame([(-1, t) for t in ordinary] + noise, "kind int, text string").coalesce(8)
+    found = table.where(F.size(secrets.random_string_spans(F.col("text"), ratios)) > 0).collect()
+    assert [r["text"] for r in found if r["kind"] == -1] == []
+    counts = collections.Counter(r["kind"] for r in found)
+    assert all(counts[n] >= 285 for n in range(len(alphabets))), counts
+
+
 def test_mixing_meets_the_weights(spark, nothing):
     table = spark.range(20000).select(
         F.col("id").alias("doc_id"), F.lit("text").alias("text"), F.when(F.col("id") % 10 == 0, "small").otherwise("large").alias("source"))

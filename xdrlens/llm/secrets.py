@@ -1,9 +1,11 @@
 """Secrets in texts: known patterns plus a character model, in Spark SQL functions.
 
 Patterns find assigned passwords and tokens, access keys and long hex strings.
-Other long strings are scored by two first-order Markov models, one of random
-strings and one of ordinary identifiers. The logarithms of their likelihood
-ratio are one table over character pairs, so scoring is a sum of lookups.
+Other long strings are scored by two models. A random string draws evenly from
+the kinds of characters it has. An ordinary one (an identifier, path or slug) is
+a row of words from the documents, joined by separators, capitals or digits. The
+logarithms of the likelihood ratio are one table over character pairs, so scoring
+is a sum of lookups.
 """
 
 from __future__ import annotations
@@ -29,9 +31,14 @@ CANDIDATE = r"[A-Za-z0-9+/_-]{20,}"
 # Log-likelihood ratio per character pair above which a candidate is a secret.
 LEAST_RATIO = 0.5
 
-# Weight of even chances in the model of random (True) and of ordinary strings.
-# Random strings may use any alphabet, whichever the samples happen to have.
-EVEN_SHARE = {True: 0.5, False: 0.01}
+# Weight of letters that do not depend on the one before, for names that the documents do not hold.
+EVEN_SHARE = 0.1
+
+# Kinds of characters in ALPHABET, and how many there are of each.
+CHARACTER_KINDS = {"[A-Z]": 26, "[a-z]": 26, "[0-9]": 10, "[+/_-]": 4}
+
+# Places where a new word starts without a separator, as in readFile2.
+WORD_CHANGE = "(?<=[a-z])(?=[A-Z])|(?<=[A-Za-z])(?=[0-9])|(?<=[0-9])(?=[A-Za-z])"
 
 
 def match_spans(text: Column, kind: str, pattern: str, group: int, least: int) -> Column:
@@ -68,31 +75,51 @@ def _pair_codes(string: Column) -> Column:
 def train_ratios(docs: DataFrame) -> list[float]:
     """Log-likelihood ratios (random to ordinary) of all pairs of characters.
 
-    The known patterns label the samples: the values they find are random
-    strings, and long words of letters alone are ordinary. All documents are
-    read; only the counts of pairs (at most two per entry of the table) reach
-    the driver. Without samples of a kind its model is uniform.
+    Ordinary strings are learned from the words of all documents, outside the
+    known patterns, with "_" for the end of a word. Words are counted first,
+    so only distinct ones are taken apart, and only the counts of pairs (at
+    most one per entry of the table) reach the driver. The random model here
+    draws from the whole alphabet.
     """
-    text = F.col("text")
-    found = [F.filter(F.regexp_extract_all(text, F.lit(p), F.lit(g)), lambda v: v.rlike(f"^{CANDIDATE}$")) for p, g, _ in PATTERNS.values()]
-    words = F.filter(F.regexp_extract_all(text, F.lit(CANDIDATE), F.lit(0)), lambda v: v.rlike("^[A-Za-z][a-z]+$"))
-    samples = docs.select(F.explode(F.array(
-        F.struct(F.lit(True).alias("random"), F.concat(*found).alias("strings")),
-        F.struct(F.lit(False).alias("random"), words.alias("strings")))).alias("s"))
-    pairs = samples.select("s.random", F.explode("s.strings").alias("string")).select("random", F.explode(_pair_codes(F.col("string"))).alias("pair"))
+    known = "|".join(pattern for pattern, _, _ in PATTERNS.values())
+    words = docs.select(F.explode(F.split(F.regexp_replace("text", known, " "), r"[^\p{L}0-9]+")).alias("word")).groupBy("word").count()
+    parts = F.concat(F.lit("_"), F.lower(F.regexp_replace("word", WORD_CHANGE, "_")), F.lit("_"))
+    pairs = words.where(F.col("word").rlike("^[A-Za-z0-9]+$")).select("count", F.explode(_pair_codes(parts)).alias("pair"))
     size = len(ALPHABET)
-    counts = {True: [0] * size * size, False: [0] * size * size}
-    for row in pairs.where("pair >= 0").groupBy("random", "pair").count().collect():
-        counts[row["random"]][row["pair"]] = row["count"]
+    counts = {divmod(r["pair"], size): r["n"] for r in pairs.groupBy("pair").agg(F.sum("count").alias("n")).collect()}
+    return _pair_ratios({(ALPHABET[a], ALPHABET[b]): n for (a, b), n in counts.items()})
+
+
+def _pair_ratios(counts: dict[tuple[str, str], int]) -> list[float]:
+    """The table of ``train_ratios`` from the counts of pairs of lower-case letters, digits and "_"."""
+    symbols = sorted({_symbol(c) for c in ALPHABET})
+    firsts, seconds = dict.fromkeys(symbols, 0), dict.fromkeys(symbols, 0)
+    for (a, b), n in counts.items():
+        firsts[a] += n
+        seconds[b] += n
+    total = sum(firsts.values())
+
+    def follows(a: str, b: str) -> float:
+        """Probability of ``b`` after ``a``, mixed with that of ``b`` anywhere and an even one."""
+        anywhere = 0.5 * (seconds[b] / total if total else 1 / len(symbols)) + 0.5 / len(symbols)
+        seen = counts.get((a, b), 0) / firsts[a] if firsts[a] else anywhere
+        return (1 - EVEN_SHARE) * seen + EVEN_SHARE * anywhere
+
+    def chance(a: str, b: str) -> float:
+        if _symbol(a) == _symbol(b) == "_":
+            return 1 / CHARACTER_KINDS["[+/_-]"]
+        if a.isdigit() and b.isdigit():
+            return 1 / CHARACTER_KINDS["[0-9]"]
+        if a.isalnum() and b.isalnum() and (a.isdigit() != b.isdigit() or a.islower() and b.isupper()):
+            return follows(_symbol(a), "_") * follows("_", _symbol(b))
+        return follows(_symbol(a), _symbol(b))
+
+    return [-math.log(len(ALPHABET) * chance(a, b)) for a in ALPHABET for b in ALPHABET]
 
-    def chance(random: bool, pair: int) -> float:
-        """Probability of the second character after the first, mixed with an even one."""
-        first = pair // size * size
-        total = sum(counts[random][first:first + size])
-        seen = counts[random][pair] / total if total else 1 / size
-        return (1 - EVEN_SHARE[random]) * seen + EVEN_SHARE[random] / size
 
-    return [math.log(chance(True, i) / chance(False, i)) for i in range(size * size)]
+def _symbol(character: str) -> str:
+    """What the model of words sees of a character."""
+    return character.lower() if character.isalnum() else "_"
 
 
 def random_string_spans(text: Column, ratios: list[float], least: float = LEAST_RATIO) -> Column:
@@ -101,9 +128,11 @@ def random_string_spans(text: Column, ratios: list[float], least: float = LEAST_
     spans = match_spans(text, "random", CANDIDATE, 0, 0)
 
     def is_random(span: Column) -> Column:
-        codes = _pair_codes(F.substring(text, span["start"] + 1, span["end"] - span["start"]))
-        total = F.aggregate(codes, F.lit(0.0), lambda acc, c: acc + F.get(table, c))
-        return total > least * (span["end"] - span["start"] - 1)
+        string = F.substring(text, span["start"] + 1, span["end"] - span["start"])
+        total = F.aggregate(_pair_codes(string), F.lit(0.0), lambda acc, c: acc + F.get(table, c))
+        drawn_from = sum(F.when(string.rlike(kind), n).otherwise(0) for kind, n in CHARACTER_KINDS.items())
+        # The table has random strings draw from the whole alphabet, this one draws from fewer characters.
+        return total > (least - F.log(len(ALPHABET) / drawn_from)) * (span["end"] - span["start"] - 1)
 
     return F.filter(spans, is_random)
 
