@@ -142,6 +142,14 @@ def test_kmeans_finds_separated_groups(spark):
     assert len(set(labels.values())) == 3
 
 
+def test_kmeans_starts_from_all_rows(spark):
+    far = {7: (1000.0, 0.0), 30011: (0.0, 1000.0)}
+    place = lambda axis: F.coalesce(*[F.when(F.col("id") == i, p[axis]) for i, p in far.items()], F.rand(axis))
+    df = spark.range(60000).select("id", place(0).alias("a"), place(1).alias("b"))
+    for seed in (1, 2, 3):
+        assert sorted(ml.kmeans(df, ["a", "b"], 3, seed=seed).sizes) == [1, 1, 59998]
+
+
 def test_elbow_of_a_knee_curve():
     ks = list(range(1, 11))
     inertias = [1000, 400, 120, 100, 90, 82, 76, 71, 67, 64]

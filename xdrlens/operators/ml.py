@@ -9,9 +9,12 @@ whole-stage codegen.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 import numpy as np
+from pyspark.ml.clustering import KMeans
+from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -65,6 +68,10 @@ def feature_points(df: DataFrame, features: Sequence[str]) -> DataFrame:
     return materialize(df.select(*features)).cache()
 
 
+# Searches for starting centres that run at the same time.
+PARALLEL_STARTS = 4
+
+
 @dataclass
 class Clustering:
     assigned: DataFrame  # input rows plus ``cluster``
@@ -73,38 +80,18 @@ class Clustering:
     sizes: list[int]
 
 
-# Seeding reads at most this many distinct candidate points.
-SEED_CANDIDATES = 20000
-
-
-def seed_candidates(points: DataFrame, features: Sequence[str], seed: int) -> tuple[np.ndarray, np.ndarray]:
-    """Distinct points with multiplicities, for k-means++ seeding.
+def starting_centres(points: DataFrame, features: Sequence[str], specs: Sequence[tuple[int, int]]) -> list[np.ndarray]:
+    """Starting centres for every (k, seed): MLlib's k-means|| over all rows (Bahmani et al., 2012).
 
-    All distinct points while there are at most ``SEED_CANDIDATES``; beyond
-    that a seeded Bernoulli sample of rows, so the driver holds a bounded
-    set. Only the starting centres come from it; every fit uses all rows.
+    There are fewer than k centres if there are fewer distinct points.
     """
-    distinct = points.groupBy(*features).agg(F.count("*").alias("_w"))
-    if distinct.limit(SEED_CANDIDATES + 1).count() > SEED_CANDIDATES:
-        n = points.count()
-        sample = points.sample(False, min(1.0, SEED_CANDIDATES / max(n, 1)), seed)
-        distinct = sample.groupBy(*features).agg(F.count("*").alias("_w"))
-    pdf = distinct.orderBy(*features).toPandas()
-    return pdf[list(features)].to_numpy(dtype=float), pdf["_w"].to_numpy(dtype=float)
-
-
-def kmeans_plus_plus(cands: np.ndarray, weights: np.ndarray, k: int, rng: np.random.Generator) -> np.ndarray:
-    """Weighted k-means++ starting centres (Arthur and Vassilvitskii, 2007)."""
-    idx = rng.choice(len(cands), p=weights / weights.sum())
-    centres = [cands[idx]]
-    d2 = ((cands - cands[idx]) ** 2).sum(axis=1)
-    for _ in range(1, k):
-        mass = weights * d2
-        p = mass / mass.sum() if mass.sum() > 0 else weights / weights.sum()
-        idx = rng.choice(len(cands), p=p)
-        centres.append(cands[idx])
-        d2 = np.minimum(d2, ((cands - cands[idx]) ** 2).sum(axis=1))
-    return np.array(centres, dtype=float)
+    vectors = VectorAssembler(inputCols=list(features), outputCol="_point").transform(points).select("_point").cache()
+    try:
+        fits = [KMeans(featuresCol="_point", k=k, seed=seed, initMode="k-means||", maxIter=0) for k, seed in specs]
+        with ThreadPoolExecutor(PARALLEL_STARTS) as pool:
+            return list(pool.map(lambda fit: np.array(fit.fit(vectors).clusterCenters(), dtype=float), fits))
+    finally:
+        vectors.unpersist()
 
 
 def _partial_sums(points: DataFrame, features: Sequence[str], models: dict[int, np.ndarray]) -> dict:
@@ -196,7 +183,7 @@ def kmeans_sweep(
     df: DataFrame, features: Sequence[str], ks: Sequence[int], seed: int = 42, starts: int = 4,
     points: DataFrame | None = None,
 ) -> dict[int, "Clustering"]:
-    """Best of ``starts`` k-means++ starts for every k, fitted together.
+    """Best of ``starts`` k-means|| starts for every k, fitted together.
 
     Models with an empty cluster are discarded; the lowest inertia wins.
     Clusters are numbered by ascending sum of centre coordinates.
@@ -206,17 +193,16 @@ def kmeans_sweep(
     ks = [k for k in ks if k <= n]
     if not ks:
         return {}
-    cands, weights = seed_candidates(points, features, seed)
-    rng = np.random.default_rng(seed)
-    specs, inits = [], []
-    for k in ks:
-        for _ in range(starts if k > 1 else 1):
-            specs.append(k)
-            inits.append(kmeans_plus_plus(cands, weights, k, rng))
+    specs = [(k, seed + i) for k in ks if k > 1 for i in range(starts)]
+    inits = starting_centres(points, features, specs)
+    if 1 in ks:
+        # A single cluster ends at the mean from any start.
+        specs.append((1, seed))
+        inits.append(np.zeros((1, len(features))))
     fitted = lloyd_many(points, features, inits)
     best: dict[int, tuple[np.ndarray, float, list[int]]] = {}
-    for k, (centres, inertia, sizes) in zip(specs, fitted):
-        if min(sizes) == 0:
+    for (k, _), (centres, inertia, sizes) in zip(specs, fitted):
+        if len(sizes) < k or min(sizes) == 0:
             continue
         if k not in best or inertia < best[k][1]:
             best[k] = (centres, inertia, sizes)
@@ -234,7 +220,7 @@ def kmeans(
     df: DataFrame, features: Sequence[str], k: int, seed: int = 42, starts: int = 4,
     points: DataFrame | None = None,
 ) -> "Clustering":
-    """k-means: best of ``starts`` k-means++ starts refined by Lloyd to a fixed point.
+    """k-means: best of ``starts`` k-means|| starts refined by Lloyd to a fixed point.
 
     Every row ends in the cluster of its nearest centre (ties to the lower
     number), each centre is the mean of its members, no cluster is empty.
