@@ -157,6 +157,19 @@ def words(chunk: Chunk, codes: np.ndarray = BYTE_CODES, gaps: np.ndarray = SEPAR
     return Words(starts, ends, span_hashes(prefix, starts, ends), np.searchsorted(starts, chunk.offsets))
 
 
+def joined_words(chunk: Chunk, found: Words, keep: np.ndarray) -> list[bytes]:
+    """The kept words of each text, joined by single spaces."""
+    stay = np.flatnonzero(keep)
+    # Each word is copied with the byte before it, which becomes the space.
+    lengths = found.ends[stay] - found.starts[stay] + 1
+    data = chunk.data[np.maximum(ranges(found.starts[stay] - 1, lengths), 0)]
+    heads = np.cumsum(lengths) - lengths
+    data[heads] = 0x20
+    ends = np.append(heads, len(data))[np.searchsorted(stay, found.offsets)]
+    raw = data.tobytes()
+    return [raw[a + 1:b] for a, b in zip(ends[:-1], ends[1:])]
+
+
 def owner(offsets: np.ndarray) -> np.ndarray:
     """Row index of every item, given the item range of each row."""
     return np.repeat(np.arange(len(offsets) - 1), np.diff(offsets))
