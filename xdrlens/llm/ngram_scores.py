@@ -16,7 +16,7 @@ unigram score and for words the corpus does not know.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -147,15 +147,16 @@ def frequency_filter(texts: DataFrame) -> DataFrame:
 class _Part:
     """Consecutive segments of the filter, as the workers hold them."""
 
-    def __init__(self, segments: int, first: int, bits: list[bytes]):
+    def __init__(self, segments: int, first: int, sizes: list[int], bits: Iterable[bytes]):
         self.segments, self.first = segments, first
-        self.sizes = np.array([8 * len(b) for b in bits], dtype=np.uint64)
+        self.sizes = np.array(sizes, dtype=np.uint64) * np.uint64(8)
         self.starts = np.cumsum(self.sizes) - self.sizes
-        self.data = b"".join(bits)
+        self.data = np.empty(sum(sizes), dtype=np.uint8)
+        for at, data in zip(self.starts.tolist(), bits):
+            self.data[at // 8:at // 8 + len(data)] = np.frombuffer(data, dtype=np.uint8)
 
     def levels(self, grams: np.ndarray) -> np.ndarray:
         """The level of each n-gram; 0 if it is absent or in another part."""
-        data = np.frombuffer(self.data, dtype=np.uint8)
         found, place = np.unique(grams, return_inverse=True)
         levels = np.zeros(len(found), dtype=np.uint8)
         segment = (found % np.uint64(self.segments)).astype(np.int64) - self.first
@@ -166,7 +167,7 @@ class _Part:
             start, passed = self.starts[segment[left]], np.ones(len(left), dtype=bool)
             for at in _bits(names[left], level, self.sizes[segment[left]]):
                 at = at + start
-                passed &= (data[at >> np.uint64(3)] >> (at & np.uint64(7)).astype(np.uint8) & 1).astype(bool)
+                passed &= (self.data[at >> np.uint64(3)] >> (at & np.uint64(7)).astype(np.uint8) & 1).astype(bool)
             left = left[passed]
             levels[left] = level
         return levels[place]
@@ -176,12 +177,13 @@ def _parts(model: DataFrame, limit: int) -> Iterator[_Part]:
     """The filter in parts of at most ``limit`` bytes (or one segment), each read when it is needed. Without texts it is one empty part."""
     sizes = [r["size"] for r in model.select("segment", F.octet_length("bits").alias("size")).orderBy("segment").collect()]
     if not sizes:
-        yield _Part(1, 0, [])
+        yield _Part(1, 0, [], [])
     first = 0
     while first < len(sizes):
         last = max(first + 1, int(np.searchsorted(np.cumsum(sizes[first:]), limit, side="right")) + first)
-        rows = model.where(F.col("segment").between(first, last - 1)).orderBy("segment").collect()
-        yield _Part(len(sizes), first, [bytes(r["bits"]) for r in rows])
+        # Read piece by piece: the driver holds a part once, and not also as a query result.
+        rows = model.where(F.col("segment").between(first, last - 1)).orderBy("segment").toLocalIterator()
+        yield _Part(len(sizes), first, sizes[first:last], (r["bits"] for r in rows))
         first = last
 
 
