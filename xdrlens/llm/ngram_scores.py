@@ -33,7 +33,7 @@ PROBES = 4
 BROADCAST_BYTES = 256_000_000
 
 # N-grams that a task gathers before it sends their counts on.
-GATHERED_GRAMS = 4_000_000
+GATHERED_GRAMS = 2_000_000
 
 # Words that make up at least this share of all tokens are broadcast. There
 # are at most 1 / COMMON_SHARE of them; others meet their counts in a join,
@@ -277,18 +277,22 @@ def score_documents(
     common = counts.where(F.col("seen") >= common_share * seen).select("word", "count").toPandas()
     table = np.empty(len(common), dtype=_WORD)
     table["word"], table["count"] = common["word"], common["count"]
-    look_up = _look_up(spark.sparkContext.broadcast(np.sort(table, order="word").tobytes()))
+    held = [spark.sparkContext.broadcast(np.sort(table, order="word").tobytes())]
 
     model = materialize(frequency_filter(texts.where("training")))
     scored = texts.select("id", "text", F.lit(None).cast("binary").alias("levels"))
     for part in _parts(model, broadcast_bytes):
         if part.first:
             scored = materialize(scored)
-        scored = scored.select("id", "text", _probe(spark.sparkContext.broadcast(part))("text", "levels").alias("levels"))
+            held.pop().unpersist()
+        held.append(spark.sparkContext.broadcast(part))
+        scored = scored.select("id", "text", _probe(held[-1])("text", "levels").alias("levels"))
     # The row's own name lets the rare words' counts find their way back.
     scored = materialize(scored.select(
-        F.monotonically_increasing_id().alias("row"), "id", look_up("text").alias("words"),
+        F.monotonically_increasing_id().alias("row"), "id", _look_up(held[0])("text").alias("words"),
         _log_probability(tokens, vocabulary)("levels").alias("score")))
+    for table in held:
+        table.unpersist()
     rare = scored.select("row", F.explode("words.rare").alias("word")).join(counts.where("count > 0").select("word", "count"), "word")
     rare = rare.groupBy("row").agg(F.count("*").alias("n_known"), F.sum(F.log10(F.col("count") + 1.0)).alias("logs"))
     known = lambda field: F.col(f"words.{field}") + F.coalesce(rare[field], F.lit(0))
