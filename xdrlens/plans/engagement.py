@@ -49,6 +49,13 @@ def top_users_per_metric(spark: SparkSession, data_dir: str, n: int = 10) -> Dat
     return ranked.select("metric", "rank", "msisdn", "value")
 
 
+def top_users_per_http_metric(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
+    """Independent top-``n`` lists by session frequency, duration and HTTP traffic, from one aggregation."""
+    users = usage.user_engagement_http(sessions(spark, data_dir))
+    ranked = top_n_per_group(_long(users, HTTP_FEATURES, "metric", "value"), ["metric"], [F.desc("value"), F.asc("msisdn")], n)
+    return ranked.select("metric", "rank", "msisdn", "value")
+
+
 def top_users_per_app(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
     users = usage.user_app_traffic(sessions(spark, data_dir))
     long = _long(users, [f"{a}_bytes" for a in APP_KEYS], "app", "bytes", APP_KEYS)
