@@ -9,12 +9,9 @@ whole-stage codegen.
 from __future__ import annotations
 
 from collections.abc import Sequence
-from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -68,8 +65,11 @@ def feature_points(df: DataFrame, features: Sequence[str]) -> DataFrame:
     return materialize(df.select(*features)).cache()
 
 
-# Searches for starting centres that run at the same time.
-PARALLEL_STARTS = 4
+# Rows that stand for all points while starting centres are searched.
+CORESET_ROWS = 20_000
+# Searches for every k on these rows: from scratch, from the best k - 1 centres
+# plus one, and by moving single centres of the best solution.
+FRESH_STARTS, GROWN_STARTS, MOVED_CENTRES = 6, 3, 12
 
 
 @dataclass
@@ -80,18 +80,77 @@ class Clustering:
     sizes: list[int]
 
 
-def starting_centres(points: DataFrame, features: Sequence[str], specs: Sequence[tuple[int, int]]) -> list[np.ndarray]:
-    """Starting centres for every (k, seed): MLlib's k-means|| over all rows (Bahmani et al., 2012).
+def coreset(points: DataFrame, features: Sequence[str], rows: int = CORESET_ROWS, seed: int = 42) -> tuple[np.ndarray, np.ndarray]:
+    """About ``rows`` weighted points whose clusterings cost what they cost on all points (Bachem et al., 2018).
 
-    There are fewer than k centres if there are fewer distinct points.
+    Half of the sample is drawn evenly and half by squared distance from the
+    mean, so far outliers are in it for certain. A point drawn with
+    probability p weighs 1 / p.
     """
-    vectors = VectorAssembler(inputCols=list(features), outputCol="_point").transform(points).select("_point").cache()
-    try:
-        fits = [KMeans(featuresCol="_point", k=k, seed=seed, initMode="k-means||", maxIter=0) for k, seed in specs]
-        with ThreadPoolExecutor(PARALLEL_STARTS) as pool:
-            return list(pool.map(lambda fit: np.array(fit.fit(vectors).clusterCenters(), dtype=float), fits))
-    finally:
-        vectors.unpersist()
+    stats = points.agg(F.count("*").alias("n"), *[f(c).alias(f"{name}_{c}") for c in features for name, f in (("m", F.avg), ("v", F.var_pop))]).first()
+    n, spread = stats["n"], sum(stats[f"v_{c}"] or 0.0 for c in features)
+    if n == 0:
+        return np.zeros((0, len(features))), np.zeros(0)
+    _, distance = nearest(features, np.array([[stats[f"m_{c}"] for c in features]], dtype=float))
+    share = F.lit(0.5 / n) + (distance * (0.5 / (n * spread)) if spread > 0 else F.lit(0.5 / n))
+    drawn = points.select(*features, F.least(share * rows, F.lit(1.0)).alias("_p")).where(F.rand(seed) < F.col("_p")).toPandas()
+    return drawn[list(features)].to_numpy(dtype=float), 1.0 / drawn["_p"].to_numpy(dtype=float)
+
+
+def _distances(x: np.ndarray, centres: np.ndarray) -> np.ndarray:
+    return sum((x[:, j:j + 1] - centres[None, :, j]) ** 2 for j in range(x.shape[1]))
+
+
+def _settle(x: np.ndarray, w: np.ndarray, centres: np.ndarray, steps: int = 100) -> tuple[float, np.ndarray]:
+    """Weighted Lloyd steps on a few points: (inertia, centres)."""
+    cost = np.inf
+    for _ in range(steps):
+        d = _distances(x, centres)
+        member = d.argmin(axis=1)
+        now = float(w @ d[np.arange(len(x)), member])
+        if now >= cost * (1 - 1e-6):
+            break
+        cost = now
+        weight = np.bincount(member, weights=w, minlength=len(centres))
+        sums = np.stack([np.bincount(member, weights=w * x[:, j], minlength=len(centres)) for j in range(x.shape[1])], axis=1)
+        centres = np.where(weight[:, None] > 0, sums / np.maximum(weight, 1e-300)[:, None], centres)
+    return cost, centres
+
+
+def _spread_out(x: np.ndarray, w: np.ndarray, centres: np.ndarray, k: int, draw: np.random.Generator) -> np.ndarray:
+    """``centres`` and further ones up to ``k``, drawn by squared distance (Arthur and Vassilvitskii, 2007)."""
+    while len(centres) < k:
+        mass = w * (_distances(x, centres).min(axis=1) if len(centres) else 1.0)
+        if mass.sum() <= 0:
+            break
+        centres = np.vstack([centres, x[draw.choice(len(x), p=mass / mass.sum())]])
+    return centres
+
+
+def starting_centres(points: DataFrame, features: Sequence[str], ks: Sequence[int], seed: int = 42) -> dict[int, np.ndarray]:
+    """Centres for every k that are close to the best on all points.
+
+    They are searched on a coreset of all points, whatever their number. Each
+    k tries fresh starts and the best k - 1 centres plus one more, then takes
+    centres away from where they help least. There are fewer than k centres if
+    there are fewer distinct points.
+    """
+    x, w = coreset(points, features, seed=seed)
+    draw = np.random.default_rng(seed)
+    found: dict[int, np.ndarray] = {}
+    last = np.zeros((0, len(features)))
+    for k in range(1, max(ks, default=0) + 1):
+        starts = [np.zeros((0, len(features)))] * FRESH_STARTS + [last] * GROWN_STARTS
+        cost, last = min((_settle(x, w, _spread_out(x, w, c, k, draw)) for c in starts), key=lambda s: s[0])
+        for _ in range(MOVED_CENTRES if len(last) > 2 else 0):
+            two = np.partition(_distances(x, last), 1, axis=1)[:, :2]
+            loss = np.bincount(_distances(x, last).argmin(axis=1), weights=w * (two[:, 1] - two[:, 0]), minlength=len(last))
+            # Mostly the centre whose loss costs least, now and then another.
+            away = draw.choice(np.argsort(loss)[:3])
+            moved = _settle(x, w, _spread_out(x, w, np.delete(last, away, axis=0), len(last), draw))
+            cost, last = min((cost, last), moved, key=lambda s: s[0])
+        found[k] = last
+    return {k: found[k] for k in ks}
 
 
 def _partial_sums(points: DataFrame, features: Sequence[str], models: dict[int, np.ndarray]) -> dict:
@@ -142,7 +201,7 @@ def _partial_sums(points: DataFrame, features: Sequence[str], models: dict[int,
 
 
 def lloyd_many(
-    points: DataFrame, features: Sequence[str], starts: list[np.ndarray], max_steps: int = 300, tol: float = 1e-9,
+    points: DataFrame, features: Sequence[str], starts: list[np.ndarray], tol: float = 1e-9,
 ) -> list[tuple[np.ndarray, float, list[int]]]:
     """Run Lloyd's algorithm for many models at once.
 
@@ -154,9 +213,7 @@ def lloyd_many(
     """
     state = [np.asarray(c, dtype=float).copy() for c in starts]
     active = list(range(len(starts)))
-    for _ in range(max_steps):
-        if not active:
-            break
+    while active:
         sums = _partial_sums(points, features, {i: state[i] for i in active})
         still = []
         for i in active:
@@ -180,52 +237,35 @@ def lloyd_many(
 
 
 def kmeans_sweep(
-    df: DataFrame, features: Sequence[str], ks: Sequence[int], seed: int = 42, starts: int = 4,
-    points: DataFrame | None = None,
+    df: DataFrame, features: Sequence[str], ks: Sequence[int], seed: int = 42, points: DataFrame | None = None,
 ) -> dict[int, "Clustering"]:
-    """Best of ``starts`` k-means|| starts for every k, fitted together.
+    """k-means for every k, fitted together: good starts, then Lloyd over all rows to a fixed point.
 
-    Models with an empty cluster are discarded; the lowest inertia wins.
-    Clusters are numbered by ascending sum of centre coordinates.
+    A k with more clusters than distinct points is left out. Clusters are
+    numbered by ascending sum of centre coordinates.
     """
     points = points if points is not None else feature_points(df, features)
     n = points.count()
     ks = [k for k in ks if k <= n]
-    if not ks:
-        return {}
-    specs = [(k, seed + i) for k in ks if k > 1 for i in range(starts)]
-    inits = starting_centres(points, features, specs)
-    if 1 in ks:
-        # A single cluster ends at the mean from any start.
-        specs.append((1, seed))
-        inits.append(np.zeros((1, len(features))))
-    fitted = lloyd_many(points, features, inits)
-    best: dict[int, tuple[np.ndarray, float, list[int]]] = {}
-    for (k, _), (centres, inertia, sizes) in zip(specs, fitted):
+    starts = starting_centres(points, features, ks, seed)
+    out = {}
+    for k, (centres, inertia, sizes) in zip(ks, lloyd_many(points, features, [starts[k] for k in ks])):
         if len(sizes) < k or min(sizes) == 0:
             continue
-        if k not in best or inertia < best[k][1]:
-            best[k] = (centres, inertia, sizes)
-    out = {}
-    for k, (centres, inertia, sizes) in best.items():
         order = np.argsort(centres.sum(axis=1), kind="stable")
         centres = centres[order]
-        sizes = [sizes[i] for i in order]
         cluster, _ = nearest(features, centres)
-        out[k] = Clustering(df.withColumn("cluster", cluster), centres, float(inertia), sizes)
+        out[k] = Clustering(df.withColumn("cluster", cluster), centres, float(inertia), [sizes[i] for i in order])
     return out
 
 
-def kmeans(
-    df: DataFrame, features: Sequence[str], k: int, seed: int = 42, starts: int = 4,
-    points: DataFrame | None = None,
-) -> "Clustering":
-    """k-means: best of ``starts`` k-means|| starts refined by Lloyd to a fixed point.
+def kmeans(df: DataFrame, features: Sequence[str], k: int, seed: int = 42, points: DataFrame | None = None) -> "Clustering":
+    """k-means refined over all rows to a fixed point (see ``kmeans_sweep``).
 
     Every row ends in the cluster of its nearest centre (ties to the lower
     number), each centre is the mean of its members, no cluster is empty.
     """
-    found = kmeans_sweep(df, features, [k], seed, starts, points)
+    found = kmeans_sweep(df, features, [k], seed, points)
     if k not in found:
         raise ValueError(f"k-means found no {k} non-empty clusters")
     return found[k]
@@ -267,77 +307,82 @@ def find_elbow(ks: Sequence[int], inertias: Sequence[float]) -> int | None:
     return None
 
 
-# Above this many distinct points, members are summarised on a grid.
-SILHOUETTE_EXACT_POINTS = 20000
+# Points whose distances a task sums at a time.
+SILHOUETTE_BLOCK = 4096
 
 
-def silhouette(clustering: Clustering, features: Sequence[str]) -> float | None:
-    """Mean Euclidean silhouette of all rows.
+def silhouettes(df: DataFrame, features: Sequence[str], fitted: dict[int, Clustering]) -> dict[int, float]:
+    """Mean Euclidean silhouette of all rows for every clustering in ``fitted``.
 
-    Each row needs its mean distance to every cluster's members. Members are
-    summarised as (cluster, point, count); while there are at most
-    ``SILHOUETTE_EXACT_POINTS`` distinct points the summary is the exact
-    point set and the result is exact. Beyond that, points are snapped to the
-    finest grid that keeps the summary under the bound, so the summary a
-    task holds has a proven size. Rows are scored where they live with
-    vectorised numpy inside ``mapInPandas``.
+    A silhouette needs the distances between all points. Equal points are
+    counted once, the others are dealt to blocks, and a task sums the
+    distances from one block to all blocks, one after the other, for all
+    clusterings at once. The work grows with the square of the distinct
+    points, the memory of a task does not grow.
     """
-    df = clustering.assigned.select("cluster", *features)
-    k = len(clustering.centres)
-    n = sum(clustering.sizes)
-    if k < 2 or n <= k:
-        return None
-    summary = _member_summary(df, features)
-    cl = summary["cluster"].to_numpy()
-    pts = summary[list(features)].to_numpy(dtype=float)
-    cnt = summary["_n"].to_numpy(dtype=float)
-    sizes = np.zeros(k)
-    np.add.at(sizes, cl, cnt)
-    payload = df.sparkSession.sparkContext.broadcast((cl, pts, cnt, sizes))
-    feats = list(features)
-
-    def score(batches):
-        import pandas as pd
-
-        cl_b, pts_b, cnt_b, sizes_b = payload.value
-        member_of = [cl_b == j for j in range(k)]
-        chunk = max(1, 2_000_000 // max(len(pts_b), 1))
-        for pdf in batches:
-            x = pdf[feats].to_numpy(dtype=float)
-            own = pdf["cluster"].to_numpy()
-            sums = np.zeros((len(x), k))
-            for start in range(0, len(x), chunk):
-                part = x[start:start + chunk]
-                dist = np.sqrt(((part[:, None, :] - pts_b[None, :, :]) ** 2).sum(axis=2))
-                for j in range(k):
-                    sums[start:start + chunk, j] = dist[:, member_of[j]] @ cnt_b[member_of[j]]
-            own_size = sizes_b[own]
-            a = np.where(own_size > 1, sums[np.arange(len(x)), own] / np.maximum(own_size - 1, 1), 0.0)
-            mean_other = sums / np.where(sizes_b > 0, sizes_b, np.nan)
-            mean_other[np.arange(len(x)), own] = np.inf
-            b = np.nanmin(mean_other, axis=1)
-            denom = np.maximum(a, b)
-            s = np.where((own_size > 1) & (denom > 0), (b - a) / np.where(denom > 0, denom, 1), 0.0)
-            yield pd.DataFrame({"s": s})
-
-    per_row = df.mapInPandas(score, "s double")
-    value = per_row.agg(F.avg("s")).first()[0]
-    payload.unpersist()
-    return float(value) if value is not None else None
-
-
-def _member_summary(df: DataFrame, features: Sequence[str]):
-    """(cluster, point, count) rows, at most SILHOUETTE_EXACT_POINTS of them."""
-    exact = df.groupBy("cluster", *features).agg(F.count("*").alias("_n"))
-    if exact.limit(SILHOUETTE_EXACT_POINTS + 1).count() <= SILHOUETTE_EXACT_POINTS:
-        return exact.toPandas()
-    step = 1e-3
-    while True:
-        snapped = [(F.round(F.col(f) / step) * step).alias(f) for f in features]
-        grid = df.select("cluster", *snapped).groupBy("cluster", *features).agg(F.count("*").alias("_n"))
-        if grid.limit(SILHOUETTE_EXACT_POINTS + 1).count() <= SILHOUETTE_EXACT_POINTS:
-            return grid.toPandas()
-        step *= 2
+    labels = {k: f"c{k}" for k, c in fitted.items() if k > 1}
+    if not labels:
+        return {}
+    feats, names = list(features), list(labels.values())
+    placed = df.select(*feats, *[nearest(feats, fitted[k].centres)[0].alias(c) for k, c in labels.items()])
+    points = materialize(placed.groupBy(*feats, *names).agg(F.count("*").alias("n")))
+    count = -(-points.count() // SILHOUETTE_BLOCK)
+    if count == 0:
+        return {}
+    sizes = [np.array(fitted[k].sizes, dtype=float) for k in labels]
+    dims, width = len(feats), len(feats) + len(names) + 1
+
+    def pack(table):
+        import pyarrow as pa
+
+        cells = np.stack([np.asarray(table[c], dtype=float) for c in (*feats, *names, "n")], axis=1)
+        return pa.table({"block": table["block"].slice(0, 1), "cells": pa.array([cells.tobytes()], pa.binary())})
+
+    def score(own, sums):
+        """Sum over rows of their silhouettes, for each clustering."""
+        out, first = [], 0
+        for i, size in enumerate(sizes):
+            total, c = sums[:, first:first + len(size)], own[:, dims + i].astype(int)
+            rows = np.arange(len(own))
+            a = total[rows, c] / np.maximum(size[c] - 1, 1)
+            others = total / size
+            others[rows, c] = np.inf
+            b, alone = others.min(axis=1), size[c] <= 1
+            most = np.where(alone, 1.0, np.maximum(a, b))
+            s = np.where(alone | (most == 0), 0.0, (b - a) / np.where(most == 0, 1.0, most))
+            out.append(float(s @ own[:, -1]))
+            first += len(size)
+        return out
+
+    def scan(batches):
+        """Rows are pairs of blocks, those of one block in a row."""
+        import pyarrow as pa
+
+        block, own, sums = None, None, None
+        done = lambda: pa.RecordBatch.from_arrays([pa.array([score(own, sums)], pa.list_(pa.float64()))], names=["s"])
+        for batch in batches:
+            for name, mine, other in zip(*[batch.column(c) for c in ("block", "cells", "others")]):
+                if name.as_py() != block:
+                    if block is not None:
+                        yield done()
+                    block = name.as_py()
+                    own = np.frombuffer(mine.as_py(), dtype=float).reshape(-1, width)
+                    sums = np.zeros((len(own), sum(map(len, sizes))))
+                cells = np.frombuffer(other.as_py(), dtype=float).reshape(-1, width)
+                member = np.concatenate([(cells[:, dims + i, None] == np.arange(len(size))) * cells[:, -1:] for i, size in enumerate(sizes)], axis=1)
+                for at in range(0, len(own), 256):
+                    sums[at:at + 256] += np.sqrt(_distances(own[at:at + 256, :dims], cells[:, :dims])) @ member
+        if block is not None:
+            yield done()
+
+    dealt = points.withColumn("block", F.pmod(F.xxhash64(*feats), F.lit(count)).cast("long"))
+    blocks = materialize(dealt.groupBy("block").applyInArrow(pack, "block long, cells binary"))
+    pairs = blocks.withColumn("other", F.explode(F.sequence(F.lit(0), F.lit(count - 1)))).join(
+        blocks.select(F.col("block").cast("int").alias("other"), F.col("cells").alias("others")), "other")
+    # A fixed number of partitions, as the rows are few and small but take long.
+    scored = pairs.repartition(min(count, 10_000), "block").sortWithinPartitions("block").mapInArrow(scan, "s array<double>")
+    total = scored.agg(*[F.sum(F.col("s")[i]).alias(c) for i, c in enumerate(names)]).first()
+    return {k: total[c] / sum(fitted[k].sizes) for k, c in labels.items()}
 
 
 def principal_components(df: DataFrame, features: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:

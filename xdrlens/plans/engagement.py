@@ -180,7 +180,8 @@ def silhouette_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     points = ml.feature_points(z, ENGAGEMENT_Z)
     n = points.count()
     fitted = ml.kmeans_sweep(z, ENGAGEMENT_Z, [k for k in range(2, 11) if k < n], points=points)
-    rows = [(k, c.inertia, ml.silhouette(c, ENGAGEMENT_Z)) for k, c in sorted(fitted.items())]
+    scores = ml.silhouettes(points, ENGAGEMENT_Z, fitted)
+    rows = [(k, c.inertia, scores[k]) for k, c in sorted(fitted.items())]
     return spark.createDataFrame(rows, "k int, inertia double, silhouette double")
 
 
