@@ -206,6 +206,29 @@ def test_overview_cleaning_matches_fill_then_clip(spark, seed):
         assert actual == pytest.approx(expected, nan_ok=False) if c != "empty" else actual == expected, c
 
 
+def test_values_at_ranks_equal_a_sort(spark, monkeypatch):
+    from xdrlens.operators import ranks
+
+    monkeypatch.setattr(ranks, "SPLITS", 7)
+    rng = random.Random(8)
+    columns = {
+        "spread": [rng.uniform(-1e300, 1e300) for _ in range(900)],
+        "close": [1e9 + rng.randint(0, 300) * 1e-6 for _ in range(900)],
+        "ties": [rng.choice([0.0, 0.0, 0.0, -1.5, 5e-324, 1e-323, None]) for _ in range(900)],
+        "edges": [rng.choice([float("inf"), float("-inf"), 1.7e308, -1.7e308, 3.0]) for _ in range(900)],
+        "one": [7.0] + [None] * 899,
+        "none": [None] * 900,
+    }
+    df = spark.createDataFrame(list(zip(*columns.values())), ", ".join(f"{c} double" for c in columns)).repartition(5)
+    values = {c: sorted(v for v in column if v is not None) for c, column in columns.items()}
+    found = ranks.values_at_ranks(df, {c: range(len(v)) for c, v in values.items()})
+    for c, v in values.items():
+        assert [found.get(c, {})[i] for i in range(len(v))] == [ranks.Ranked(x, v.index(x)) for x in v], c
+    probs = [0.0, 0.1, 0.5, 0.77, 1.0]
+    got = ranks.quantiles(df.drop("edges"), ["close", "ties", "one", "none"], probs)
+    assert got == {c: {p: pytest.approx(interp_quantile(values[c], p)) for p in probs} for c in ("close", "ties", "one")}
+
+
 def test_box_stats_per_group(spark):
     from xdrlens.operators import binning
 

@@ -7,7 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from xdrlens.operators.quantiles import SortedValues, column_quantiles
+from xdrlens.operators.quantiles import SortedValues
+from xdrlens.operators.ranks import quantiles
 
 
 def quantile_edges(df: DataFrame, column: str, bins: int, accuracy: int | None = None) -> list[float]:
@@ -18,7 +19,7 @@ def quantile_edges(df: DataFrame, column: str, bins: int, accuracy: int | None =
 
         qs = approx_column_quantiles(df, [column], probs, accuracy)
     else:
-        qs = column_quantiles(df, [column], probs)
+        qs = quantiles(df, [column], probs)
     if column not in qs:
         return []
     return [qs[column][p] for p in probs]

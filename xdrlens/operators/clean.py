@@ -7,14 +7,14 @@ as literal expressions, so the per-row work stays in whole-stage codegen.
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from xdrlens.operators.quantiles import SortedValues, approx_column_quantiles, bracketed_quantiles
+from xdrlens.operators.quantiles import approx_column_quantiles
 from xdrlens.operators.ranking import mode_per_group, unpivot_strings
+from xdrlens.operators.ranks import quantiles, values_at_ranks
 
 
 def _replace(df: DataFrame, exprs: dict[str, Column]) -> DataFrame:
@@ -55,15 +55,9 @@ def impute_mode(df: DataFrame, columns: Sequence[str]) -> DataFrame:
 def _quantiles(df, columns, probs, accuracy):
     """{column: {p: value}}: approximate with ``accuracy``, else exact.
 
-    Exact values come from ``bracketed_quantiles``, which sorts every value
-    of a small input and only the values near each quantile of a large one.
+    Exact values are found by narrowing brackets, without a sort.
     """
-    if accuracy:
-        return approx_column_quantiles(df, columns, probs, accuracy)
-    out: dict[str, dict[float, float]] = {}
-    for r in bracketed_quantiles(df, columns, probs).collect():
-        out.setdefault(r["column"], {})[r["p"]] = r["value"]
-    return out
+    return approx_column_quantiles(df, columns, probs, accuracy) if accuracy else quantiles(df, columns, probs)
 
 
 def iqr_fences(
@@ -120,71 +114,46 @@ def outliers_replace_zscore(df: DataFrame, columns: Sequence[str], threshold: fl
     return _replace(df, exprs)
 
 
-def _filled_rank_value(i: int, below: int, k: int, median: float, at: dict[int, float]) -> float:
-    """Value at 0-based rank ``i`` of a sorted column after ``k`` NULLs took
-    the median: ranks below ``below`` are unchanged, the next ``k`` hold the
-    median, the rest are shifted by ``k``."""
-    if i < below:
-        return at[i]
-    if i < below + k:
-        return median
-    return at[i - k]
-
-
 def median_fill_fences(
     df: DataFrame, columns: Sequence[str], k_iqr: float = 1.5
 ) -> tuple[dict[str, float], dict[str, tuple[float, float]]]:
-    """Exact medians, and the interquartile fences of the median-filled
-    columns, from a single sort of the values.
+    """Exact medians, and the interquartile fences of the median-filled columns.
 
-    Filling the k NULLs of a column with its median m inserts k copies of m
-    into its sorted order right after the values below m, so each quartile
-    of the filled column is a known rank of the original sort (or m itself).
+    Filling the k NULLs of a column with its median puts k copies of it after
+    the values below it. So the value at rank i of the filled column is the
+    one at rank i or i - k of the column as it is, or the median, and all of
+    them are looked up at once.
     """
-    sv = SortedValues(df, columns)
-    medians = {key[0]: qs[0.5] for key, qs in sv.quantile_map([0.5]).items()}
-    if not medians:
-        sv.release()
-        return {}, {}
-    counts = {r["column"]: r["n"] for r in sv.counts.collect()}
-    total = df.count()
-    median_of = F.element_at(
-        F.create_map(*[x for c, m in medians.items() for x in (F.lit(c), F.lit(float(m)))]), F.col("column"))
-    below = {r["column"]: r["below"] for r in sv.ranked.groupBy("column").agg(
-        F.count_if(F.col("v") < median_of).alias("below")).collect()}
-    plan = {}
-    for c, m in medians.items():
-        k = total - counts[c]
-        idx = []
-        for p in (0.25, 0.75):
-            x = p * (total - 1)
-            idx.append((x, math.floor(x), math.ceil(x)))
-        plan[c] = (k, idx)
-    needed = {}
-    for c, (k, idx) in plan.items():
-        b = below.get(c, 0)
-        needed[c] = [i - k if i >= b + k else i for _, lo, hi in idx for i in (lo, hi)
-                     if not (b <= i < b + k)]
-    values = sv.values_at(needed)
-    sv.release()
-    fences = {}
-    for c, (k, idx) in plan.items():
-        at = {r: v for (col, r), v in values.items() if col == c}
-        b, m = below.get(c, 0), medians[c]
-        q = []
-        for x, lo, hi in idx:
-            vlo = _filled_rank_value(lo, b, k, m, at)
-            vhi = _filled_rank_value(hi, b, k, m, at)
-            q.append(vlo + (vhi - vlo) * (x - lo))
-        iqr = q[1] - q[0]
-        fences[c] = (q[0] - k_iqr * iqr, q[1] + k_iqr * iqr)
+    row = df.agg(F.count("*").alias("_rows"), *[F.count(c).alias(c) for c in columns]).first()
+    rows, counts = row["_rows"], {c: row[c] for c in columns if row[c]}
+    quartiles = [p * (rows - 1) for p in (0.25, 0.75)]
+    filled_ranks = {int(x) + step for x in quartiles for step in (0, 1)}
+    ranks = {}
+    for c, n in counts.items():
+        shifted = {i - missing for i in filled_ranks for missing in (0, rows - n)}
+        ranks[c] = {(n - 1) // 2, n // 2, *(i for i in shifted if 0 <= i < n)}
+    found = values_at_ranks(df, ranks)
+    medians, fences = {}, {}
+    for c, n in counts.items():
+        at, missing = found[c], rows - n
+        low, high = at[(n - 1) // 2], at[n // 2]
+        median = medians[c] = low.value + (high.value - low.value) * 0.5
+        below = low.smaller if low.value == median else high.smaller
+
+        def filled(i: int) -> float:
+            if below <= i < below + missing:
+                return median
+            return at[i if i < below else i - missing].value
+
+        q1, q3 = [filled(int(x)) + ((filled(int(x) + 1) - filled(int(x))) * (x - int(x)) if x > int(x) else 0.0) for x in quartiles]
+        fences[c] = (q1 - k_iqr * (q3 - q1), q3 + k_iqr * (q3 - q1))
     return medians, fences
 
 
 def clean_for_overview(df: DataFrame, columns: Sequence[str], accuracy: int | None = None) -> DataFrame:
     """Median fill, then clip to the interquartile fences of the filled column.
 
-    Exact statistics come from one sort (``median_fill_fences``); with
+    Exact statistics come from ``median_fill_fences``, without a sort; with
     ``accuracy`` both steps use one-pass approximate quantiles instead.
     """
     if accuracy:

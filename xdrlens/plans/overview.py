@@ -148,23 +148,24 @@ def user_behavior_with_apps(spark: SparkSession, data_dir: str) -> DataFrame:
     return usage.user_behavior(sessions(spark, data_dir), with_apps=True)
 
 
-def overview_per_user(cleaned: DataFrame) -> DataFrame:
-    """Per subscriber sessions, duration (sum, mean, exact median) and HTTP bytes."""
-    users = usage.with_subscriber(cleaned)
-    totals = users.groupBy("msisdn").agg(
+def totals_per_user(cleaned: DataFrame) -> DataFrame:
+    """Per subscriber sessions, duration (sum and mean) and HTTP bytes."""
+    totals = usage.with_subscriber(cleaned).groupBy("msisdn").agg(
         F.count("bearer_id").alias("sessions"),
         sum_or_zero("dur_ms").alias("total_duration_ms"),
         F.avg("dur_ms").alias("mean_duration_ms"),
         sum_or_zero("http_dl_bytes").alias("http_dl_bytes"),
         sum_or_zero("http_ul_bytes").alias("http_ul_bytes"),
     )
-    medians = (
-        SortedValues(users, ["dur_ms"], ["msisdn"]).quantiles([0.5]).select("msisdn", F.col("value").alias("median_duration_ms"))
-    )
-    return totals.join(medians, "msisdn", "left").select(
+    return totals.withColumn("http_total_bytes", F.col("http_dl_bytes") + F.col("http_ul_bytes"))
+
+
+def overview_per_user(cleaned: DataFrame) -> DataFrame:
+    """``totals_per_user`` with the exact median duration, which takes a sort of all durations."""
+    medians = SortedValues(usage.with_subscriber(cleaned), ["dur_ms"], ["msisdn"]).quantiles([0.5])
+    return totals_per_user(cleaned).join(medians.select("msisdn", F.col("value").alias("median_duration_ms")), "msisdn", "left").select(
         "msisdn", "sessions", "total_duration_ms", "mean_duration_ms", "median_duration_ms",
-        "http_dl_bytes", "http_ul_bytes",
-        (F.col("http_dl_bytes") + F.col("http_ul_bytes")).alias("http_total_bytes"),
+        "http_dl_bytes", "http_ul_bytes", "http_total_bytes",
     )
 
 
@@ -181,7 +182,7 @@ def ratios_per_user(overview: DataFrame) -> DataFrame:
 
 
 def user_ratios(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ratios_per_user(user_overview(spark, data_dir))
+    return ratios_per_user(totals_per_user(cleaned_sessions(sessions(spark, data_dir))))
 
 
 # --- applications ------------------------------------------------------------

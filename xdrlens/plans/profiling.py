@@ -8,10 +8,11 @@ from pyspark.sql import functions as F
 
 from xdrlens.operators import binning, ml, usage
 from xdrlens.operators.correlation import correlation_matrix as corr_matrix
-from xdrlens.operators.quantiles import approx_column_quantiles, bracketed_quantiles
+from xdrlens.operators.quantiles import approx_column_quantiles
+from xdrlens.operators.ranks import quantiles
 from xdrlens.operators.ranking import top_n
 from xdrlens.plans.common import read_table, sessions
-from xdrlens.plans.overview import cleaned_sessions, overview_per_user
+from xdrlens.plans.overview import cleaned_sessions, totals_per_user
 from xdrlens.schema import APPS_WITHOUT_YOUTUBE, SESSION_DOUBLE_COLUMNS
 
 DECILE_LABELS = [f"D{i}" for i in range(1, 11)]
@@ -24,27 +25,18 @@ def describe(df: DataFrame, columns: list[str]) -> DataFrame:
     """Count, mean, sample deviation, min, quartiles and max per column.
 
     The moments come from one aggregation whose single row (five figures per
-    column) is read on the driver; its counts size the quartile method.
+    column) is read on the driver, like the quartiles.
     """
     aggs = []
     for c in columns:
         aggs += [F.count(c).alias(f"{c}__n"), F.avg(c).alias(f"{c}__mean"), F.stddev_samp(c).alias(f"{c}__std"),
                  F.min(c).cast("double").alias(f"{c}__min"), F.max(c).cast("double").alias(f"{c}__max")]
     row = df.agg(*aggs).first()
-    basic = df.sparkSession.createDataFrame(
-        [(c, row[f"{c}__n"], row[f"{c}__mean"], row[f"{c}__std"], row[f"{c}__min"], row[f"{c}__max"]) for c in columns],
-        "column_name string, count long, mean double, std double, min double, max double",
-    )
-    total = sum(row[f"{c}__n"] for c in columns)
-    q = bracketed_quantiles(df, columns, [0.25, 0.5, 0.75], values=total)
-    wide = q.groupBy(F.col("column").alias("column_name")).agg(
-        *[F.max(F.when(F.col("p") == p, F.col("value"))).alias(n) for p, n in [(0.25, "p25"), (0.5, "p50"), (0.75, "p75")]]
-    )
-    # One row per column on both sides.
-    return basic.join(F.broadcast(wide), "column_name", "left").select(
-        "column_name", "count", "mean", "std", "min", "p25", "p50", "p75", "max"
-    )
-
+    q = quantiles(df, columns, [0.25, 0.5, 0.75])
+    rows = [(c, row[f"{c}__n"], row[f"{c}__mean"], row[f"{c}__std"], row[f"{c}__min"], *[q.get(c, {}).get(p) for p in (0.25, 0.5, 0.75)],
+             row[f"{c}__max"]) for c in columns]
+    return df.sparkSession.createDataFrame(
+        rows, "column_name string, count long, mean double, std double, min double, p25 double, p50 double, p75 double, max double")
 
 def describe_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     return describe(sessions(spark, data_dir), SESSION_DOUBLE_COLUMNS)
@@ -74,7 +66,7 @@ def duration_deciles(overview: DataFrame) -> DataFrame:
 
 
 def user_duration_deciles(spark: SparkSession, data_dir: str) -> DataFrame:
-    return duration_deciles(overview_per_user(cleaned_sessions(sessions(spark, data_dir))))
+    return duration_deciles(totals_per_user(cleaned_sessions(sessions(spark, data_dir))))
 
 
 def traffic_quintiles(engagement: DataFrame) -> DataFrame:
@@ -87,7 +79,7 @@ def traffic_segments(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def usage_by_duration_decile(spark: SparkSession, data_dir: str) -> DataFrame:
-    overview = overview_per_user(cleaned_sessions(sessions(spark, data_dir)))
+    overview = totals_per_user(cleaned_sessions(sessions(spark, data_dir)))
     deciles = duration_deciles(overview)
     joined = deciles.select("msisdn", "decile", "label").join(overview, "msisdn")
     return joined.groupBy("decile", "label").agg(
@@ -108,7 +100,7 @@ def traffic_segment_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def usage_histograms(spark: SparkSession, data_dir: str, bins: int = 30) -> DataFrame:
-    overview = overview_per_user(cleaned_sessions(sessions(spark, data_dir)))
+    overview = totals_per_user(cleaned_sessions(sessions(spark, data_dir)))
     marts = read_table(spark, data_dir, "user_metrics")
     return binning.histogram(overview, "sessions", bins, "sessions").unionByName(
         binning.histogram(marts, "total_data_volume", bins, "total_data_volume")
@@ -116,7 +108,7 @@ def usage_histograms(spark: SparkSession, data_dir: str, bins: int = 30) -> Data
 
 
 def box_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    overview = overview_per_user(cleaned_sessions(sessions(spark, data_dir)))
+    overview = totals_per_user(cleaned_sessions(sessions(spark, data_dir)))
     joined = duration_deciles(overview).select("msisdn", "decile").join(overview, "msisdn")
     return binning.box_stats(joined, "decile", "http_total_bytes")
 
