@@ -27,7 +27,7 @@ NEVER = np.int64(1 << 40)
 REMEMBERED_WORDS = 400_000
 
 # Bytes of text encoded together; equal words within them are encoded once.
-ENCODING_CHUNK = 1_000_000
+ENCODING_CHUNK = 500_000
 OTHER, LETTER, NUMBER, SPACE = range(4)
 
 # Unicode's White_Space characters.
@@ -279,16 +279,6 @@ class Vocabulary:
         return token[order], np.bincount(word, minlength=len(starts))
 
 
-@functools.lru_cache(maxsize=2)
-def vocabulary(source: bytes) -> Vocabulary:
-    return Vocabulary(source)
-
-
-@functools.lru_cache(maxsize=2)
-def token_table(source: bytes) -> TokenTable:
-    return TokenTable(json.loads(source))
-
-
 def _added_spans(raw: bytes, added: dict[bytes, int], offsets: np.ndarray) -> list[tuple[int, int]]:
     """Byte ranges of added tokens, leftmost first and the longest at one place."""
     if not any(a in raw for a in added):
@@ -364,7 +354,7 @@ def _encode_chunk(vocab: Vocabulary, chunk: ts.Chunk) -> tuple[np.ndarray, np.nd
 
 
 def read_vocabulary(path: str) -> bytes:
-    """A tokenizer file as bytes; the driver ships it to the tasks (a few MB at most)."""
+    """A tokenizer file as bytes."""
     with open(path, "rb") as file:
         return file.read()
 
@@ -375,10 +365,11 @@ def encode(text: Column, spark: SparkSession, source: bytes) -> Column:
     Null and empty texts have no ids. Strings of added tokens inside a text
     become those tokens.
     """
-    shipped = spark.sparkContext.broadcast(source)
+    # Workers drop a broadcast vocabulary, and the words remembered in it, with their next job.
+    shipped = spark.sparkContext.broadcast(Vocabulary(source))
 
     def run(texts: pa.Array) -> pa.Array:
-        vocab = vocabulary(shipped.value)
+        vocab = shipped.value
         parts = [_encode_chunk(vocab, c) for c in ts.chunks(texts, ENCODING_CHUNK)]
         ids = np.concatenate([p[0] for p in parts] or [np.zeros(0, dtype=np.uint32)])
         ends = np.concatenate([[0], *[p[1] for p in parts]]).cumsum() * 4
@@ -389,10 +380,10 @@ def encode(text: Column, spark: SparkSession, source: bytes) -> Column:
 
 def decode(ids: Column, spark: SparkSession, source: bytes) -> Column:
     """The text of packed token ids; bytes that are no UTF-8 become U+FFFD, unknown ids nothing."""
-    shipped = spark.sparkContext.broadcast(source)
+    shipped = spark.sparkContext.broadcast(TokenTable(json.loads(source)))
 
     def run(packed: pa.Array) -> pa.Array:
-        vocab = token_table(shipped.value)
+        vocab = shipped.value
         out = []
         for chunk in ts.chunks(packed):
             tokens = np.frombuffer(chunk.data.tobytes(), dtype="<u4").astype(np.int64)
