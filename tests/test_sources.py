@@ -105,3 +105,30 @@ def test_session_positions_follow_file_order(spark, tmp_path):
     got = sorted((r["session_id"], r["f"], r["j"]) for r in with_file_position(df).collect())
     assert [g[0] for g in got] == list(range(4 + 5 + 6))
     assert [(g[1], g[2]) for g in got] == [(f"f{i}", j) for i in range(3) for j in range(4 + i)]
+
+
+def test_column_types_follow_all_values(spark):
+    from xdrlens.sources.dump import infer_column_types
+
+    cells = {
+        "whole": ["1", " 22 ", None], "huge": ["9223372036854775808", "1", "2"], "decimal": ["1", "2.5", "-3e2"],
+        "text": ["1", "n/a", "2"], "empty": [None, None, None], "IMSI": ["1", "2", "3"],
+    }
+    table = spark.createDataFrame(list(zip(*cells.values())), ", ".join(f"`{c}` string" for c in cells))
+    found = infer_column_types(table, list(cells)).collect()
+    assert {r["column_name"]: (r["inferred_type"], r["non_null"], r["bad_values"]) for r in found} == {
+        "whole": ("bigint", 2, 0), "huge": ("double", 3, 0), "decimal": ("double", 3, 0), "text": ("string", 3, 1),
+        "empty": ("double", 0, 0), "IMSI": ("string", 3, 0)}
+
+
+def test_ingested_dumps_replace_the_table(spark, data_dir, scratch_dir):
+    from xdrlens.plans import ingest
+
+    folder = os.path.join(data_dir, "odd")
+    lines = ingest.raw_lines(spark, folder)
+    for _ in range(2):
+        found = ingest.ingest_dumps(lines, scratch_dir)
+    n = ingest.dump_extract_rows(spark, folder).count()
+    assert found.count() == n == spark.read.parquet(scratch_dir).count() and n > 0
+    assert found.columns == ingest.SESSION_COLUMNS
+    assert sorted(r["session_id"] for r in found.select("session_id").collect()) == list(range(n))
