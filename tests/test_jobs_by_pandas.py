@@ -88,7 +88,7 @@ def test_app_bytes_and_proxies(spark, folder, s):
           pd.DataFrame({"session_id": s["session_id"], "msisdn": s["msisdn"], **both, "traffic_bytes": s[TRAFFIC_COLUMNS].fillna(0).sum(axis=1)}))
     dl, ul, seconds = s["http_dl_bytes"].fillna(0), s["http_ul_bytes"].fillna(0), s["dur_ms"].fillna(0) / 1000
     check(overview.session_proxy_metrics(spark, folder), pd.DataFrame({
-        "session_id": s["session_id"], "handset_type": s["handset_type"], "retrans_dl_bytes": 0.02 * dl, "retrans_ul_bytes": 0.02 * ul,
+        "session_id": s["session_id"], "msisdn": s["msisdn"], "handset_type": s["handset_type"], "retrans_dl_bytes": 0.02 * dl, "retrans_ul_bytes": 0.02 * ul,
         "rtt_dl_ms": 100 * dl / (ul + 1), "rtt_ul_ms": 80 * dl / (ul + 1), "tp_dl_bps": 8 * dl / (seconds + 1), "tp_ul_bps": 8 * ul / (seconds + 1)}))
 
 

@@ -1,6 +1,7 @@
 """Parsers of raw inputs: cells, SQL text dumps and CSV lines, over small
 inputs built here (the dump and CSV lines are made up for the tests)."""
 
+import os
 import datetime
 
 import pytest
