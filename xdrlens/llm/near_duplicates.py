@@ -195,15 +195,12 @@ def _first_pairs(shared: DataFrame) -> DataFrame:
 
 
 def _further_pairs(shared: DataFrame, groups: DataFrame) -> DataFrame:
-    """Pairs of one bucket that are in different groups so far."""
+    """Pairs of one bucket that are in different groups so far: all pairs of small buckets, and each set with its bucket's smallest."""
     members = shared.join(groups, "node", "left").select("band", "node", "n", F.coalesce("component", "node").alias("part"))
-    # Two leaders of each bucket: its smallest set, and one that differs from bucket to bucket.
-    set_part = F.struct("node", "part")
     mixed = members.groupBy("band").agg(
-        F.min("part").alias("low"), F.max("part").alias("high"),
-        F.array(F.min(set_part), F.min_by(set_part, F.xxhash64("node", "band"))).alias("leaders")).where("low <> high").select("band", "leaders")
+        F.min("part").alias("low"), F.max("part").alias("high"), F.min(F.struct("node", "part")).alias("leader")).where("low <> high").select("band", "leader")
     open_members = members.join(mixed, "band")
-    led = open_members.select("node", "part", F.explode("leaders").alias("leader")).where("part <> leader.part").select(
+    led = open_members.where("part <> leader.part").select(
         F.least("node", "leader.node").alias("a"), F.greatest("node", "leader.node").alias("b"))
     few = open_members.where(F.col("n") <= SMALL_BUCKET).select("band", "node", "part")
     other = few.select("band", F.col("node").alias("other"), F.col("part").alias("other_part"))
