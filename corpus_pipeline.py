@@ -2,7 +2,9 @@
 
 Every stage is a function of (spark, docs, data_dir) and returns a DataFrame.
 ``run`` writes each stage's result as Parquet and reads it again for the next
-one, so a lost executor or a restart costs one stage at most.
+one, so a lost executor or a restart costs one stage at most. Columns may be
+null in every stage, and further columns of the documents pass through all
+stages but the last, whatever their names.
 """
 
 from __future__ import annotations
@@ -17,28 +19,40 @@ from xdrlens.runtime import scratch_path
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents that pass the quality rules learned from the labels."""
+    """Documents that pass the quality rules learned from the labels.
+
+    Null and empty texts have too few words and go. Repeated rows share their fate.
+    """
     return quality.keep_good_documents(docs, spark.read.parquet(f"{data_dir}/labels.parquet"))
 
 
 def near_duplicate_removal(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """One document of each group that is alike in 80% of its five-word shingles."""
+    """One document of each group that is alike in 80% of its five-word shingles.
+
+    Of repeated rows one stays. Texts without words are like no other and stay.
+    """
     return near_duplicates.drop_near_duplicates(docs)
 
 
 def secret_redaction(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """All documents, with secrets replaced by a mask."""
+    """All documents, with secrets replaced by a mask; null and empty texts stay as they are."""
     return secrets.redact_secrets(docs, secrets.train_ratios(docs))
 
 
 def source_mixing(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents repeated or dropped at random to the target weights of their sources."""
-    return mixing.mix_sources(docs).drop("_copy")
+    """Documents repeated or dropped at random to the target weights of their sources.
+
+    A null source is a source of its own. Repeated rows get the same number of copies.
+    """
+    return mixing.mix_sources(docs).select(*docs.columns)
 
 
 def tokenization(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Packed token ids of each document (little-endian, 32 bits), and whether decoding them gives the text back."""
-    tokens = bpe.tokenize_documents(docs, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    """Packed token ids of each document (little-endian, 32 bits), and whether decoding them gives the text back.
+
+    Null and empty texts have no ids. Every row is encoded, repeated ones too.
+    """
+    tokens = bpe.tokenize_documents(docs.select("doc_id", "lang", "source", "text"), os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
     return tokens.select(
         "doc_id", "lang", "source", (F.octet_length("_ids") / 4).cast("long").alias("n_tokens"), F.col("_ids").alias("ids"),
         (F.col("_decoded") == F.coalesce("text", F.lit(""))).alias("reversible"))

@@ -108,7 +108,7 @@ def test_near_duplicates_follow_the_jaccard_similarity(spark, nothing):
         groups[row["label"]].add(row["doc_id"])
     assert groups.pop(None) == {5, 6}
     assert sorted(map(sorted, groups.values())) == [[0, 1, 7], [2], [3, 4]]
-    kept = near_duplicates.drop_near_duplicates(table.withColumn("_k1", F.lit("own")).drop("_k1"), shingle=2)
+    kept = near_duplicates.drop_near_duplicates(table, shingle=2)
     assert sorted(r["doc_id"] for r in kept.collect()) == [0, 2, 3, 5, 6]
     assert near_duplicates.drop_near_duplicates(nothing).count() == 0
 

@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from xdrlens.llm import textscan as ts
+from xdrlens.llm.columns import free_name
 
 NEVER = np.int64(1 << 40)
 
@@ -398,9 +399,10 @@ def decode(ids: Column, spark: SparkSession, source: bytes) -> Column:
 
 
 def tokenize_documents(docs: DataFrame, vocabulary_path: str) -> DataFrame:
-    """``docs`` plus ``_ids`` (packed token ids) and ``_decoded`` (their text)."""
+    """``docs`` plus ``_ids`` (packed token ids) and ``_decoded`` (their text); see ``free_name``."""
     source, spark = read_vocabulary(vocabulary_path), docs.sparkSession
-    return docs.withColumn("_ids", encode(F.col("text"), spark, source)).withColumn("_decoded", decode(F.col("_ids"), spark, source))
+    ids, decoded = free_name(docs, "_ids"), free_name(docs, "_decoded")
+    return docs.withColumn(ids, encode(F.col("text"), spark, source)).withColumn(decoded, decode(F.col(ids), spark, source))
 
 
 def document_tokens(spark, data_dir: str) -> DataFrame:

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from xdrlens.llm.columns import free_name
 from xdrlens.runtime import broadcast_if_small
 
 # Sources get weights in proportion to their size to this power: small sources
@@ -53,7 +54,7 @@ aggregate(
 def mix_sources(
     docs: DataFrame, weights: dict[str, float] | None = None, exponent: float = SIZE_EXPONENT, seed: int = 0,
 ) -> DataFrame:
-    """``docs`` repeated to the target weights and shuffled, plus ``_copy`` (from 1).
+    """``docs`` repeated to the target weights and shuffled, plus ``_copy`` (from 1; see ``free_name``).
 
     Every document is repeated k times, where k is the Poisson quantile (mean:
     the source's rate) of a uniform number hashed from seed, id and text. The
@@ -62,18 +63,21 @@ def mix_sources(
     of document and copy, which is a global shuffle.
     """
     rates = source_rates(docs, weights, exponent).where("_rate > 0").withColumn("_cdf", F.expr(_POISSON_CDF))
-    identity = [F.xxhash64("doc_id", "text")]
+    identity = [F.xxhash64("_row.doc_id", "_row.text")]
     uniform = F.shiftrightunsigned(F.xxhash64(F.lit(seed), *identity), 11) / F.lit(float(1 << 53))
     copies = F.size(F.filter("_cdf", lambda c: c <= F.col("_uniform")))
     return (
-        docs.join(broadcast_if_small(rates, BROADCAST_SOURCES), F.col("source").eqNullSafe(F.col("_source")))
+        docs.select(F.struct("*").alias("_row"))
+        .join(broadcast_if_small(rates, BROADCAST_SOURCES), F.col("_row.source").eqNullSafe(F.col("_source")))
         .withColumn("_uniform", uniform).withColumn("_copies", copies).where("_copies > 0")
-        .select(*[docs[c] for c in docs.columns], F.explode(F.sequence(F.lit(1), "_copies")).alias("_copy"))
+        .select("_row", F.explode(F.sequence(F.lit(1), "_copies")).alias("_copy"))
         .withColumn("_order", F.xxhash64(F.lit(seed + 1), *identity, "_copy"))
-        .repartition("_order").sortWithinPartitions("_order").drop("_order")
+        .repartition("_order").sortWithinPartitions("_order")
+        .select("_row.*", F.col("_copy").alias(free_name(docs, "_copy")))
     )
 
 
 def mixed_documents(spark, data_dir: str) -> DataFrame:
     """All documents mixed to weights that flatten the sizes of their sources."""
-    return mix_sources(spark.read.parquet(f"{data_dir}/documents.parquet")).withColumnRenamed("_copy", "copy")
+    docs = spark.read.parquet(f"{data_dir}/documents.parquet")
+    return mix_sources(docs).toDF(*docs.columns, "copy")

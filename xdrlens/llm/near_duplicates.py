@@ -321,10 +321,10 @@ def drop_near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 80) -
     grouped = group_near_duplicates(docs, shingle, percent)
     order = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "_k1", "_k2")
     winners = grouped.where("label IS NOT NULL").groupBy("label").agg(F.min(order).alias("first")).select("first._k1", "first._k2")
-    keyed = docs.withColumns({c: k for c, k in zip(("_k1", "_k2"), document_keys("doc_id", "text"))})
-    wordless = ~F.coalesce(F.col("text"), F.lit("")).rlike(r"[^\x20\x09-\x0D]")
-    chosen = keyed.where(~wordless).join(winners, ["_k1", "_k2"]).dropDuplicates(["_k1", "_k2"])
-    return chosen.select(*docs.columns).union(docs.where(wordless))
+    keyed = docs.select(F.struct("*").alias("_row"), *document_keys("doc_id", "text"))
+    wordless = lambda text: ~F.coalesce(F.col(text), F.lit("")).rlike(r"[^\x20\x09-\x0D]")
+    chosen = keyed.where(~wordless("_row.text")).join(winners, ["_k1", "_k2"]).dropDuplicates(["_k1", "_k2"])
+    return chosen.select("_row.*").union(docs.where(wordless("text")))
 
 
 def document_groups(spark, data_dir: str) -> DataFrame:

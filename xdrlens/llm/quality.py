@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from xdrlens.llm import textscan as ts
+from xdrlens.llm.columns import free_name
 
 # Labelled rows used to learn the rules; the first ones by hash of their id.
 TRAINING_ROWS = 20_000
@@ -240,19 +241,20 @@ def fit_quality_rules(docs: DataFrame, labels: DataFrame, rows: int = TRAINING_R
 
 
 def judge_documents(docs: DataFrame, rules: list[Rule]) -> DataFrame:
-    """``docs`` plus a struct ``_quality``: the counts, ``base_failed``, ``rule``, ``kept``.
+    """``docs`` plus a struct ``_quality`` (see ``free_name``): the counts, ``base_failed``, ``rule``, ``kept``.
 
     ``base_failed`` marks fewer than 50 words, or more than half of the words
     in repeated three-word windows. ``rule`` is the learned rule that rejects
     the document, 0 if none. Null and empty texts fail the base test. Every
     row is judged by itself, so repeated rows get equal verdicts.
     """
-    counts = F.col("_quality")
+    name = free_name(docs, "_quality")
+    counts = F.col(name)
     base_failed = (counts["n_words"] < 50) | (100 * counts["n_repeat_words"] > 50 * counts["n_words"])
     rule = rejecting_rule(rules, counts)
     return (
-        docs.withColumn("_quality", text_statistics(F.col("text")))
-        .withColumn("_quality", F.struct(
+        docs.withColumn(name, text_statistics(F.col("text")))
+        .withColumn(name, F.struct(
             *[counts[c].alias(c) for c in COUNTS],
             base_failed.alias("base_failed"), rule.alias("rule"), (~base_failed & (rule == 0)).alias("kept")))
     )
@@ -260,7 +262,8 @@ def judge_documents(docs: DataFrame, rules: list[Rule]) -> DataFrame:
 
 def keep_good_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """The documents that pass the base test and every learned rule, with their own columns."""
-    return judge_documents(docs, fit_quality_rules(docs, labels)).where("_quality.kept").drop("_quality")
+    kept = F.col(free_name(docs, "_quality"))["kept"]
+    return judge_documents(docs, fit_quality_rules(docs, labels)).where(kept).select(*docs.columns)
 
 
 def document_quality(spark, data_dir: str) -> DataFrame:

@@ -15,6 +15,8 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from xdrlens.llm.columns import free_name
+
 # kind -> (pattern, group whose length counts, least length), in output order
 PATTERNS = {
     "assign": (
@@ -138,17 +140,18 @@ def random_string_spans(text: Column, ratios: list[float], least: float = LEAST_
 
 
 def find_secrets(docs: DataFrame, ratios: list[float]) -> DataFrame:
-    """``docs`` plus ``_base`` and ``_secrets``: sorted arrays of (start, kind, end).
+    """``docs`` plus ``_base`` and ``_secrets`` (see ``free_name``): sorted arrays of (start, kind, end).
 
     Positions are code points, ends exclusive; kinds are numbered as in
     ``KINDS``. ``_secrets`` holds the matches of the patterns and the random
     strings that overlap none of them. Null and empty texts have no secrets.
     """
     text = F.coalesce(F.col("text"), F.lit(""))
+    known, found = free_name(docs, "_base"), free_name(docs, "_secrets")
     base = F.array_sort(F.concat(*[match_spans(text, k, *p) for k, p in PATTERNS.items()]))
     more = F.filter(random_string_spans(text, ratios), lambda r: ~F.exists(
-        F.col("_base"), lambda b: (b["start"] < r["end"]) & (r["start"] < b["end"])))
-    return docs.withColumn("_base", base).withColumn("_secrets", F.array_sort(F.concat("_base", more)))
+        F.col(known), lambda b: (b["start"] < r["end"]) & (r["start"] < b["end"])))
+    return docs.withColumn(known, base).withColumn(found, F.array_sort(F.concat(known, more)))
 
 
 def span_text(spans: Column) -> Column:
@@ -163,15 +166,15 @@ def redact_secrets(docs: DataFrame, ratios: list[float], mask: str = "[SECRET]")
     Overlapping secrets are replaced together. ``n_chars``, if there is such a
     column, is counted again for changed texts.
     """
-    text = F.col("text")
+    text, spans = F.col("text"), F.col(free_name(docs, "_secrets"))
     masked = F.aggregate(
-        F.col("_secrets"), F.struct(F.lit(0).alias("at"), F.lit("").alias("text")),
+        spans, F.struct(F.lit(0).alias("at"), F.lit("").alias("text")),
         lambda acc, s: F.struct(
             F.greatest(acc["at"], s["end"]).alias("at"),
             F.when(s["start"] >= acc["at"], F.concat(acc["text"], F.substring(text, acc["at"] + 1, s["start"] - acc["at"]), F.lit(mask)))
             .otherwise(acc["text"]).alias("text")),
         lambda acc: F.concat(acc["text"], F.substring(text, acc["at"] + 1, F.length(text))))
-    changed = F.size("_secrets") > 0
+    changed = F.size(spans) > 0
     out = find_secrets(docs, ratios).withColumn("text", F.when(changed, masked).otherwise(text))
     if "n_chars" in docs.columns:
         out = out.withColumn("n_chars", F.when(changed, F.length("text").cast(docs.schema["n_chars"].dataType)).otherwise(F.col("n_chars")))

@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from xdrlens.llm import textscan as ts
+from xdrlens.llm.columns import free_name
 
 # Labelled documents used for training: the first by hash of their id.
 TRAINING_ROWS = 20_000
@@ -115,7 +116,7 @@ def learn_lexicon(labelled: DataFrame, words: int = LEXICON_WORDS) -> list[str]:
 
 
 def score_toxicity(docs: DataFrame, labels: DataFrame, rows: int = TRAINING_ROWS) -> DataFrame:
-    """``docs`` plus ``_toxicity``, the calibrated probability of the label ``toxic``.
+    """``docs`` plus ``_toxicity`` (see ``free_name``), the calibrated probability of the label ``toxic``.
 
     ``labels`` (doc_id, toxic) are the rows to learn from, at most ``rows`` of
     them. One in five of those calibrates the trees' probabilities by isotonic
@@ -129,10 +130,10 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, rows: int = TRAINING_ROWS
     share = labelled.agg(F.avg("toxic")).first()[0] or 0.0
     if share in (0.0, 1.0):
         labelled.unpersist()
-        return docs.withColumn("_toxicity", F.lit(float(share)))
+        return docs.withColumn(free_name(docs, "_toxicity"), F.lit(float(share)))
     lexicon = learn_lexicon(labelled)
-    features = lambda df: df.withColumn("_features", array_to_vector(feature_column(F.col("text"), lexicon)))
-    table = features(labelled).select(
+    features = lambda df, text: df.withColumn("_features", array_to_vector(feature_column(F.col(text), lexicon)))
+    table = features(labelled, "text").select(
         "_features", F.col("toxic").cast("double").alias("toxic"), (F.pmod(F.xxhash64("doc_id", F.lit(SEED)), F.lit(5)) == 0).alias("held")).persist()
     trees = GBTClassifier(
         featuresCol="_features", labelCol="toxic", predictionCol="_class", maxIter=20, maxDepth=4, seed=SEED,
@@ -143,8 +144,8 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, rows: int = TRAINING_ROWS
         held if not held.isEmpty() else apply(table))
     labelled.unpersist()
     table.unpersist()
-    scored = curve.transform(apply(features(docs)))
-    return scored.select(*docs.columns, F.greatest(F.lit(0.0), F.least(F.lit(1.0), "_toxicity")).alias("_toxicity"))
+    scored = curve.transform(apply(features(docs.select(F.struct("*").alias("_row")), "_row.text")))
+    return scored.select("_row.*", F.greatest(F.lit(0.0), F.least(F.lit(1.0), "_toxicity")).alias(free_name(docs, "_toxicity")))
 
 
 def document_toxicity(spark, data_dir: str) -> DataFrame:
