@@ -12,6 +12,8 @@ from xdrlens.runtime import broadcast_if_small, materialize
 from xdrlens.schema import NETWORK_COLUMNS
 
 PROXY_FEATURES = ["retrans_dl_bytes", "retrans_ul_bytes", "rtt_dl_ms", "rtt_ul_ms", "tp_dl_bps", "tp_ul_bps"]
+COMBINED_MEANS = ["mean_retrans_bytes", "mean_rtt_ms", "mean_tp_kbps"]
+SEGMENT_NAMES = ["optimal", "average", "challenged"]
 EXPERIENCE_FEATURES = ["retrans_ratio", "mean_rtt_ms", "handset_tp_dl_kbps"]
 
 
@@ -49,14 +51,18 @@ def preview_users(spark: SparkSession, data_dir: str, n: int = 5) -> DataFrame:
     return user_experience(spark, data_dir).orderBy("msisdn").limit(n)
 
 
-def user_experience_combined(spark: SparkSession, data_dir: str) -> DataFrame:
-    s = sessions(spark, data_dir)
-    filled = usage.with_subscriber(clean.impute_mean(s, NETWORK_COLUMNS))
-    means = filled.groupBy("msisdn").agg(
+def combined_means(filled: DataFrame) -> DataFrame:
+    """Per user mean retransmission, round trip and throughput, both directions added."""
+    return usage.with_subscriber(filled).groupBy("msisdn").agg(
         F.avg(F.col("tcp_dl_retrans_bytes") + F.col("tcp_ul_retrans_bytes")).alias("mean_retrans_bytes"),
         F.avg(F.col("rtt_dl_ms") + F.col("rtt_ul_ms")).alias("mean_rtt_ms"),
         F.avg(F.col("tp_dl_kbps") + F.col("tp_ul_kbps")).alias("mean_tp_kbps"),
     )
+
+
+def user_experience_combined(spark: SparkSession, data_dir: str) -> DataFrame:
+    s = sessions(spark, data_dir)
+    means = combined_means(clean.impute_mean(s, NETWORK_COLUMNS))
     handset = mode_per_group(usage.with_subscriber(s), ["msisdn"], "handset_type")
     return means.join(handset, "msisdn", "left").select(
         "msisdn", "handset_type", "mean_retrans_bytes", "mean_rtt_ms", "mean_tp_kbps"
@@ -109,6 +115,28 @@ def experience_cluster_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     return joined.groupBy("cluster").agg(*aggs)
 
 
+def segment_users(s: DataFrame) -> DataFrame:
+    """Users in three segments of network experience, from measured values without their outliers.
+
+    k-means on the z-scores of ``COMBINED_MEANS``. Segments are numbered from the
+    centre with little retransmission and delay and much throughput.
+    """
+    filled = materialize(clean.impute_mean(s.select("msisdn", *NETWORK_COLUMNS), NETWORK_COLUMNS))
+    users = combined_means(clean.outliers_replace_iqr(filled, NETWORK_COLUMNS))
+    z_names = [f"z_{c}" for c in COMBINED_MEANS]
+    z = materialize(ml.standardize(materialize(users), COMBINED_MEANS, z_names, keep=["msisdn", *COMBINED_MEANS]))
+    found = ml.kmeans(z, z_names, len(SEGMENT_NAMES))
+    order = (found.centres @ [1, 1, -1]).argsort().tolist()
+    segment = F.get(F.array(*[F.lit(order.index(j)) for j in range(len(order))]), "cluster")
+    return found.assigned.select(
+        "msisdn", *COMBINED_MEANS, segment.alias("segment"), F.get(F.array(*[F.lit(n) for n in SEGMENT_NAMES]), segment).alias("label"))
+
+
+def experience_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which users have an optimal, an average or a challenged network experience."""
+    return segment_users(sessions(spark, data_dir))
+
+
 # Reference SQL over the raw session table (\N marks missing text, NaN
 # missing doubles).
 THROUGHPUT_BY_HANDSET_SQL = r"""

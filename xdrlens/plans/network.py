@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -34,18 +36,26 @@ def from_micros(value: str) -> Column:
     return F.expr(f"{_EPOCH} + make_dt_interval(0, 0, 0, {value} / 1000000BD)")
 
 
-def distinct_sessions(raw: DataFrame) -> DataFrame:
-    """Start and duration of every distinct session record. Repeated deliveries of a record count once."""
+def distinct_sessions(raw: DataFrame, columns: Sequence[str] = ("start_ts", "start_ms", "dur_ms")) -> DataFrame:
+    """``columns`` of every distinct session record. Repeated deliveries of a record count once."""
     cells = raw.select(*fingerprint(RAW_COLUMNS), *RAW_COLUMNS).selectExpr("_fp1", "_fp2", *typed_cells(source_types(raw)))
-    return cells.groupBy("_fp1", "_fp2").agg(*[F.first(c).alias(c) for c in ("start_ts", "start_ms", "dur_ms")])
+    return cells.groupBy("_fp1", "_fp2").agg(*[F.first(c).alias(c) for c in columns])
+
+
+def opening() -> Column:
+    """The moment a session opens, from ``start_ts`` and ``start_ms``, in microseconds from 1970."""
+    return micros("start_ts") + F.round(F.coalesce("start_ms", F.lit(0.0)) * 1000).cast("long")
+
+
+def session_spans(s: DataFrame, *keep: Column) -> DataFrame:
+    """``keep`` and the moments ``opens`` and ``closes`` of sessions with a start and a duration."""
+    lasts = F.round(F.least("dur_ms", F.lit(float(LONGEST_SESSION_MS))) * 1000).cast("long")
+    return s.where("start_ts IS NOT NULL AND dur_ms > 0").select(*keep, opening().alias("opens"), (opening() + lasts).alias("closes"))
 
 
 def session_peaks(s: DataFrame) -> DataFrame:
     """Per hour, the largest number of sessions open at one moment, from ``start_ts``, ``start_ms`` and ``dur_ms``."""
-    opens = micros("start_ts") + F.round(F.coalesce("start_ms", F.lit(0.0)) * 1000).cast("long")
-    lasts = F.round(F.least("dur_ms", F.lit(float(LONGEST_SESSION_MS))) * 1000).cast("long")
-    timed = s.where("start_ts IS NOT NULL AND dur_ms > 0").select(opens.alias("opens"), (opens + lasts).alias("closes"))
-    return hourly_peaks(timed).select(
+    return hourly_peaks(session_spans(s)).select(
         from_micros("hour").alias("hour_start"), "opened", F.col("peak").alias("peak_sessions"), from_micros("peak_at").alias("peak_at"))
 
 
