@@ -9,6 +9,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from xdrlens import runtime
 from xdrlens.llm import bpe, byte_passages, mixing, near_duplicates, passages, quality, secrets, toxicity
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -136,6 +137,25 @@ def test_large_buckets_lose_no_link(spark, monkeypatch):
     assert parts([found[i] for i in range(len(texts))]) == parts(group)
 
 
+def test_sets_in_many_large_buckets_are_stored_once(spark, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "SMALL_BUCKET", 4)
+    stored = []
+
+    def materialize(df):
+        out = runtime.materialize(df)
+        if "items" in out.columns:
+            stored.append(sorted(r["node"] for r in out.select("node").collect()))
+        return out
+
+    monkeypatch.setattr(near_duplicates, "materialize", materialize)
+    # Half of the texts differ in words 0 to 9, half in words 10 to 19, so that buckets hold several groups.
+    texts = [" ".join(f"x{i}" if j in (i % 10, 10 + i % 7, 20 + i % 9) else f"v{j}" for j in range(50)) for i in range(60)]
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    near_duplicates.group_near_duplicates(table, shingle=2)
+    assert stored and stored[0]
+    assert all(len(nodes) == len(set(nodes)) for nodes in stored)
+
+
 def test_tokens_equal_those_of_the_tokenizers_library(docs, rows):
     from tokenizers import Tokenizer
 

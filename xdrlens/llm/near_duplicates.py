@@ -177,13 +177,13 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, texts: DataFrame, shingle: int
 
 
 def _buckets(sets: DataFrame) -> DataFrame:
-    """(band, node) for every band of registers of every set."""
+    """(band, node, size) for every band of registers of every set."""
     key = F.transform(F.sequence(F.lit(0), F.lit(BANDS - 1)), lambda i: F.xxhash64(i, F.substring("registers", i * BAND_ROWS + 1, F.lit(BAND_ROWS))))
-    return sets.select("node", F.explode(key).alias("band"))
+    return sets.select("node", "size", F.explode(key).alias("band"))
 
 
 def _shared_buckets(sets: DataFrame) -> DataFrame:
-    """(band, node, first, n) for buckets with several sets; ``first`` is the smallest of the ``n``."""
+    """(band, node, size, first, n) for buckets with several sets; ``first`` is the smallest of the ``n``."""
     buckets = _buckets(sets)
     several = buckets.groupBy("band").agg(F.min("node").alias("first"), F.count("*").alias("n")).where("n > 1")
     return buckets.join(several, "band")
@@ -262,7 +262,7 @@ def _crowded_links(shared: DataFrame, groups: DataFrame, sets: DataFrame, texts:
     Both sides are cut into blocks of bounded size, and each pair of blocks is a
     group of its own, so that a bucket with very many sets is spread over many tasks.
     """
-    members = shared.where(F.col("n") > SMALL_BUCKET).join(groups, "node", "left").join(sets.select("node", "size"), "node").select(
+    members = shared.where(F.col("n") > SMALL_BUCKET).join(groups, "node", "left").select(
         "band", "node", "size", F.coalesce("component", "node").alias("part"))
     blocks = lambda sets, items: F.greatest(F.ceil(sets / BLOCK_SETS), F.ceil(items / BLOCK_ITEMS))
     mixed = (
@@ -271,9 +271,12 @@ def _crowded_links(shared: DataFrame, groups: DataFrame, sets: DataFrame, texts:
         .where("main.sets < sets")
         .select("band", F.col("main.part").alias("main"), blocks(F.col("sets"), F.col("items")).alias("all_blocks"),
                 blocks(F.col("sets") - F.col("main.sets"), F.col("items") - F.col("main.items")).alias("other_blocks")))
-    crowded = materialize(members.drop("size").join(mixed, "band"))
-    items = _texts_of(crowded.select("node").distinct(), sets, texts).select("node", _set_bytes(shingle)("_text").alias("items"))
-    filled = materialize(crowded.join(items, "node"))
+    # One row per set with its buckets, at most one per band, so that its shingles are joined and stored once.
+    crowded = materialize(
+        members.join(mixed, "band").groupBy("node", "part")
+        .agg(F.collect_list(F.struct("band", "main", "all_blocks", "other_blocks")).alias("buckets")))
+    items = _texts_of(crowded.select("node"), sets, texts).select("node", _set_bytes(shingle)("_text").alias("items"))
+    filled = materialize(crowded.join(items, "node")).select("node", "part", "items", F.inline("buckets"))
     own = lambda n: F.pmod(F.xxhash64("node"), n)
     each = lambda n: F.explode(F.sequence(F.lit(0).cast("long"), F.col(n) - 1))
     others = filled.where("part <> main").select("band", "node", "part", "items", own("other_blocks").alias("other"), each("all_blocks").alias("block"))
