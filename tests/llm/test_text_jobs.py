@@ -5,7 +5,9 @@ import itertools
 import os
 import random
 import re
+import tracemalloc
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -156,6 +158,21 @@ def test_sets_in_many_large_buckets_are_stored_once(spark, monkeypatch):
     assert all(len(nodes) == len(set(nodes)) for nodes in stored)
 
 
+def test_encoding_holds_its_result_once(spark, monkeypatch):
+    monkeypatch.setattr(bpe, "ENCODING_CHUNK", 20_000)
+    monkeypatch.setattr(bpe.F, "arrow_udf", lambda function, kind: lambda column: function)
+    encode = bpe.encode(None, spark, bpe.read_vocabulary(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")))
+    texts = pa.array(["a b c d " * 250] * 2000)
+    encode(texts.slice(0, 10))
+    tracemalloc.start()
+    try:
+        ids = encode(texts)
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert peak < 2 * ids.nbytes
+
+
 def test_tokens_equal_those_of_the_tokenizers_library(docs, rows):
     from tokenizers import Tokenizer
 

@@ -13,6 +13,7 @@ import heapq
 import json
 import os
 import unicodedata
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -354,6 +355,19 @@ def _encode_chunk(vocab: Vocabulary, chunk: ts.Chunk) -> tuple[np.ndarray, np.nd
     return ids, np.diff(running[np.searchsorted(starts, chunk.offsets)])
 
 
+def _packed(chunks: Iterable[tuple[bytes, np.ndarray]], kind: pa.DataType) -> pa.Array:
+    """An array from chunks of values: their bytes end to end, and the length of each.
+
+    Chunks are made one after another, so that a worker holds the result once.
+    """
+    data, lengths = bytearray(), [np.zeros(1, dtype=np.int64)]
+    for values, sizes in chunks:
+        data += values
+        lengths.append(sizes)
+    ends = np.concatenate(lengths).cumsum()
+    return pa.Array.from_buffers(kind, len(ends) - 1, [None, pa.py_buffer(ends.astype(np.int32)), pa.py_buffer(data)])
+
+
 def read_vocabulary(path: str) -> bytes:
     """A tokenizer file as bytes."""
     with open(path, "rb") as file:
@@ -370,11 +384,8 @@ def encode(text: Column, spark: SparkSession, source: bytes) -> Column:
     shipped = spark.sparkContext.broadcast(Vocabulary(source))
 
     def run(texts: pa.Array) -> pa.Array:
-        vocab = shipped.value
-        parts = [_encode_chunk(vocab, c) for c in ts.chunks(texts, ENCODING_CHUNK)]
-        ids = np.concatenate([p[0] for p in parts] or [np.zeros(0, dtype=np.uint32)])
-        ends = np.concatenate([[0], *[p[1] for p in parts]]).cumsum() * 4
-        return pa.Array.from_buffers(pa.binary(), len(texts), [None, pa.py_buffer(ends.astype(np.int32)), pa.py_buffer(ids.astype("<u4"))])
+        encoded = (_encode_chunk(shipped.value, c) for c in ts.chunks(texts, ENCODING_CHUNK))
+        return _packed(((ids.astype("<u4").tobytes(), counts * 4) for ids, counts in encoded), pa.binary())
 
     return F.arrow_udf(run, "binary")(text)
 
@@ -383,17 +394,19 @@ def decode(ids: Column, spark: SparkSession, source: bytes) -> Column:
     """The text of packed token ids; bytes that are no UTF-8 become U+FFFD, unknown ids nothing."""
     shipped = spark.sparkContext.broadcast(TokenTable(json.loads(source)))
 
-    def run(packed: pa.Array) -> pa.Array:
+    def texts(packed: pa.Array) -> Iterator[tuple[bytes, np.ndarray]]:
         vocab = shipped.value
-        out = []
         for chunk in ts.chunks(packed):
             tokens = np.frombuffer(chunk.data.tobytes(), dtype="<u4").astype(np.int64)
             known = tokens < len(vocab.lengths)
             lengths = np.where(known, vocab.lengths[np.where(known, tokens, 0)], 0)
             data = vocab.data[ts.ranges(vocab.starts[np.where(known, tokens, 0)], lengths)].tobytes()
             ends = np.concatenate([[0], np.cumsum(lengths)])[chunk.offsets // 4]
-            out += [data[a:b].decode("utf-8", "replace") for a, b in zip(ends[:-1], ends[1:])]
-        return pa.array(out, pa.string())
+            out = [data[a:b].decode("utf-8", "replace").encode() for a, b in zip(ends[:-1], ends[1:])]
+            yield b"".join(out), np.array([len(x) for x in out], dtype=np.int64)
+
+    def run(packed: pa.Array) -> pa.Array:
+        return _packed(texts(packed), pa.string())
 
     return F.arrow_udf(run, "string")(ids)
 
