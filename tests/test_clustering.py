@@ -72,3 +72,33 @@ def test_silhouettes_equal_those_of_all_pairs(df, x, monkeypatch):
         outside = means.min(axis=1)
         s = np.where(size[member] > 1, (outside - inside) / np.maximum(inside, outside), 0)
         assert value == pytest.approx(s.mean(), rel=1e-9)
+
+
+def test_far_points_are_summed_through_fewer_ones():
+    draw = np.random.default_rng(2)
+    x = np.column_stack([draw.integers(1, 4, 3000), draw.lognormal(0, 0.5, (3000, 2))])
+    weights = draw.integers(1, 5, 3000).astype(float)
+    far = draw.normal([60, -20, 5], 3, (50, 3))
+    nodes = ml.nodes_needed(x, np.stack([far.min(axis=0), x.min(axis=0)]), np.stack([far.max(axis=0), x.max(axis=0)]))
+    assert nodes[0].all() and not nodes[1].any()
+    fewer, shares = ml.stand_ins(x, weights, nodes[0])
+    assert len(fewer) < len(x) / 10
+    distance = lambda points: np.sqrt(((far[:, None, :] - points) ** 2).sum(axis=2))
+    assert distance(fewer) @ shares == pytest.approx(distance(x) @ weights, rel=1e-10)
+
+
+def test_silhouettes_of_far_groups_equal_those_of_all_pairs(spark):
+    draw = np.random.default_rng(3)
+    x = np.concatenate([draw.normal(m, 1, (1500, 3)) for m in ([0, 0, 0], [90, 0, 0], [0, 70, 50])]).round(3)
+    df = spark.createDataFrame(x.tolist(), "a double, b double, c double")
+    fitted = ml.kmeans_sweep(df, FEATURES, [2, 3])
+    found = ml.silhouettes(df, FEATURES, fitted)
+    distance = np.sqrt(squared(x, x))
+    for k in (2, 3):
+        member = squared(x, fitted[k].centres).argmin(axis=1)
+        size, rows = np.bincount(member), np.arange(len(x))
+        sums = np.stack([distance[:, member == j].sum(axis=1) for j in range(k)], axis=1)
+        inside, means = sums[rows, member] / (size[member] - 1), sums / size
+        means[rows, member] = np.inf
+        outside = means.min(axis=1)
+        assert found[k] == pytest.approx(((outside - inside) / np.maximum(inside, outside)).mean(), rel=1e-9)
