@@ -102,3 +102,32 @@ def test_silhouettes_of_far_groups_equal_those_of_all_pairs(spark):
         means[rows, member] = np.inf
         outside = means.min(axis=1)
         assert found[k] == pytest.approx(((outside - inside) / np.maximum(inside, outside)).mean(), rel=1e-9)
+
+
+def test_nearest_rows_and_ties():
+    x = np.random.default_rng(4).integers(0, 6, (5000, 3)).astype(float)
+    centres = np.array([[1, 1, 1], [3, 1, 1], [3, 1, 1], [5, 5, 0]], dtype=float)
+    member, best = ml._nearest_rows(np.ascontiguousarray(x.T), centres)
+    assert (member == squared(x, centres).argmin(axis=1)).all() and (best == squared(x, centres).min(axis=1)).all()
+
+
+def test_partial_sums_over_blocks_of_points(spark, x):
+    points = spark.createDataFrame(np.tile(x, (3, 1)).tolist(), "a double, b double, c double")
+    blocks = ml._packed(points.coalesce(1), FEATURES)
+    assert 1 < blocks.count() < 10
+    models = {2: x[[0, 600]], 5: x[600:603]}
+    for m, found in ml._partial_sums(blocks, 3, models).items():
+        member = squared(x, models[m]).argmin(axis=1)
+        for c, (n, inertia, total) in found.items():
+            assert n == 3 * (member == c).sum()
+            assert inertia == pytest.approx(3 * squared(x, models[m]).min(axis=1)[member == c].sum(), rel=1e-12)
+            assert total == pytest.approx(3 * x[member == c].sum(axis=0), rel=1e-12)
+
+
+def test_distances_to_other_points_as_matrix_products():
+    draw = np.random.default_rng(5)
+    # Both groups lie far from the origin and touch each other.
+    x, others = draw.normal(0, 1, (300, 3)) + 1e4, draw.normal(1, 1, (1300, 3)) + 1e4
+    weights = draw.integers(1, 5, 1300).astype(float)
+    expected = np.sqrt(squared(x, others)) @ weights
+    assert ml._distance_sums_apart(x, others, weights) == pytest.approx(expected, rel=1e-11)
