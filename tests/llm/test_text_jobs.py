@@ -139,6 +139,35 @@ def test_large_buckets_lose_no_link(spark, monkeypatch):
     assert parts([found[i] for i in range(len(texts))]) == parts(group)
 
 
+def test_similar_sets_in_small_buckets_become_no_pairs_unless_linked(spark, monkeypatch):
+    pairs = []
+
+    def materialize(df):
+        out = runtime.materialize(df)
+        if out.columns == ["a", "b"]:
+            pairs.append(out.count())
+        return out
+
+    monkeypatch.setattr(near_duplicates, "materialize", materialize)
+    draw = random.Random(7)
+    # Variants of one text: most pairs lie just below the wanted similarity, a few above it.
+    texts = []
+    for i in range(24):
+        changed = draw.sample(range(80), 2 if i % 6 == 0 else 3)
+        texts.append(" ".join(f"x{i}y{j}" if j in changed else f"v{j}" for j in range(80)))
+    sets = [set(zip(t.split(), t.split()[1:])) for t in texts]
+    group = list(range(len(texts)))
+    for a, b in itertools.combinations(range(len(texts)), 2):
+        if 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b]):
+            group = [group[a] if g == group[b] else g for g in group]
+    assert 5 < len(set(group)) < len(texts)
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r["doc_id"]: r["label"] for r in near_duplicates.group_near_duplicates(table, shingle=2).collect()}
+    for a, b in itertools.combinations(range(len(texts)), 2):
+        assert (found[a] == found[b]) == (group[a] == group[b])
+    assert pairs and max(pairs) < 2 * len(texts)
+
+
 def test_sets_in_many_large_buckets_are_stored_once(spark, monkeypatch):
     monkeypatch.setattr(near_duplicates, "SMALL_BUCKET", 4)
     stored = []

@@ -10,6 +10,8 @@ drops the hopeless ones, and the full sets decide on the rest.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -26,10 +28,12 @@ BAND_ROWS = 6
 BANDS = 42
 REGISTERS = BANDS * BAND_ROWS
 
-# In buckets up to this size all pairs of sets are joined. In larger ones each member
-# first meets leaders that differ from bucket to bucket; what they leave in different
-# groups is compared in blocks of about BLOCK_SETS sets.
+# In buckets up to this size all sets are compared where they lie together, the registers
+# of ESTIMATED_PAIRS pairs at a time. In larger ones each member first meets leaders that
+# differ from bucket to bucket; what they leave in different groups is compared in blocks
+# of about BLOCK_SETS sets.
 SMALL_BUCKET = 24
+ESTIMATED_PAIRS = 8192
 BLOCK_SETS = 256
 # Shingles of a block, and columns of its membership matrix held at a time.
 BLOCK_ITEMS = 500_000
@@ -132,9 +136,54 @@ def joint_estimate(a: np.ndarray, b: np.ndarray, size_a: np.ndarray, size_b: np.
     return similarity[np.arange(len(a)), likelihood.argmax(axis=1)]
 
 
+def _register_matrix(registers: pa.Array) -> np.ndarray:
+    return np.frombuffer(b"".join(registers.to_pylist()), dtype=np.uint8).reshape(-1, REGISTERS)
+
+
 def _estimated(size_a: pa.Array, size_b: pa.Array, a: pa.Array, b: pa.Array) -> pa.Array:
-    matrix = lambda x: np.frombuffer(b"".join(x.to_pylist()), dtype=np.uint8).reshape(-1, REGISTERS)
-    return pa.array(joint_estimate(matrix(a), matrix(b), np.asarray(size_a).astype(float), np.asarray(size_b).astype(float)))
+    return pa.array(joint_estimate(
+        _register_matrix(a), _register_matrix(b), np.asarray(size_a).astype(float), np.asarray(size_b).astype(float)))
+
+
+def _least_estimate(percent: int) -> float:
+    """Pairs with a lower estimate are hopeless: it lies six standard errors below ``percent``."""
+    return percent / 100 - 6 * (percent / 100 * (1 - percent / 100) / REGISTERS) ** 0.5
+
+
+def _pairs_within(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Places of all pairs of members of one bucket, for buckets of ``counts`` members end to end."""
+    places = np.arange(int(counts.sum()))
+    later = np.repeat(np.cumsum(counts), counts) - places - 1
+    return np.repeat(places, later), ts.ranges(places + 1, later)
+
+
+def _likely_members(percent: int) -> object:
+    """The members of each bucket that may be linked with a member of another group.
+
+    A pair that shares several small buckets is looked at in the first of them only.
+    """
+
+    def search(buckets: pa.Array) -> pa.Array:
+        counts, members = np.asarray(buckets.value_lengths()).astype(np.int64), buckets.flatten()
+        part, size, index, small = (np.asarray(members.field(c)) for c in ("part", "size", "index", "small"))
+        registers = _register_matrix(members.field("registers"))
+        x, y = _pairs_within(counts)
+        near = (part[x] != part[y]) & (100 * np.minimum(size[x], size[y]) >= percent * np.maximum(size[x], size[y]))
+        x, y = x[near], y[near]
+        likely = np.zeros(len(part), dtype=bool)
+        for first in range(0, len(x), ESTIMATED_PAIRS):
+            i, j = x[first:first + ESTIMATED_PAIRS], y[first:first + ESTIMATED_PAIRS]
+            equal = (registers[i] == registers[j]).reshape(-1, BANDS, BAND_ROWS).all(axis=2)
+            here = (equal & ((small[i, None] >> np.arange(BANDS)) & 1 == 1)).argmax(axis=1) == index[i]
+            i, j = i[here], j[here]
+            estimate = joint_estimate(registers[i], registers[j], size[i].astype(float), size[j].astype(float))
+            likely[i[estimate >= _least_estimate(percent)]] = True
+            likely[j[estimate >= _least_estimate(percent)]] = True
+        ends = np.append(0, np.cumsum(likely))[np.append(0, np.cumsum(counts))]
+        found = pa.StructArray.from_arrays([members.field(c).filter(pa.array(likely)) for c in ("node", "part")], names=["node", "part"])
+        return pa.ListArray.from_arrays(pa.array(ends.astype(np.int32)), found)
+
+    return F.arrow_udf(search, "array<struct<node: long, part: long>>")
 
 
 def _linked(shingle: int, percent: int) -> object:
@@ -158,15 +207,19 @@ def _texts_of(nodes: DataFrame, sets: DataFrame, texts: DataFrame) -> DataFrame:
     return texts.join(broadcast_if_small(keys, BROADCAST_KEYS), ["_k1", "_k2"]).dropDuplicates(["node"]).select("node", "_text")
 
 
-def _confirmed(pairs: DataFrame, sets: DataFrame, texts: DataFrame, shingle: int, percent: int) -> DataFrame:
-    """The pairs (a, b) of sets that are linked: sizes and registers first, then whole texts."""
-    side = lambda s: sets.select(F.col("node").alias(s), *[F.col(c).alias(f"{c}_{s}") for c in ("size", "registers", "_k1", "_k2")])
-    error = 6 * (percent / 100 * (1 - percent / 100) / REGISTERS) ** 0.5
+def _likely(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """The pairs (a, b) of sets that may be linked, by their sizes and registers."""
+    side = lambda s: sets.select(F.col("node").alias(s), *[F.col(c).alias(f"{c}_{s}") for c in ("size", "registers")])
     estimate = F.arrow_udf(_estimated, "double")("size_a", "size_b", "registers_a", "registers_b")
-    likely = materialize(
+    return (
         pairs.join(side("a"), "a").join(side("b"), "b")
         .where(100 * F.least("size_a", "size_b") >= percent * F.greatest("size_a", "size_b"))
-        .withColumn("estimate", estimate).where(F.col("estimate") >= percent / 100 - error).select("a", "b"))
+        .withColumn("estimate", estimate).where(F.col("estimate") >= _least_estimate(percent)).select("a", "b"))
+
+
+def _confirmed(likely: DataFrame, sets: DataFrame, texts: DataFrame, shingle: int, percent: int) -> DataFrame:
+    """The pairs (a, b) of sets that are linked, by their whole texts."""
+    likely = materialize(likely)
     needed = likely.select(F.col("a").alias("node")).union(likely.select("b")).distinct()
     read = _texts_of(needed, sets, texts)
     return (
@@ -177,13 +230,13 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, texts: DataFrame, shingle: int
 
 
 def _buckets(sets: DataFrame) -> DataFrame:
-    """(band, node, size) for every band of registers of every set."""
+    """(node, size, index, band) for every band of registers of every set; ``band`` names the bucket."""
     key = F.transform(F.sequence(F.lit(0), F.lit(BANDS - 1)), lambda i: F.xxhash64(i, F.substring("registers", i * BAND_ROWS + 1, F.lit(BAND_ROWS))))
-    return sets.select("node", "size", F.explode(key).alias("band"))
+    return sets.select("node", "size", F.posexplode(key).alias("index", "band"))
 
 
 def _shared_buckets(sets: DataFrame) -> DataFrame:
-    """(band, node, size, first, n) for buckets with several sets; ``first`` is the smallest of the ``n``."""
+    """(band, node, size, index, first, n) for buckets with several sets; ``first`` is the smallest of the ``n``."""
     buckets = _buckets(sets)
     several = buckets.groupBy("band").agg(F.min("node").alias("first"), F.count("*").alias("n")).where("n > 1")
     return buckets.join(several, "band")
@@ -194,18 +247,18 @@ def _first_pairs(shared: DataFrame) -> DataFrame:
     return shared.groupBy(F.col("node").alias("b")).agg(F.min("first").alias("a")).where("a <> b").select("a", "b")
 
 
-def _further_pairs(shared: DataFrame, groups: DataFrame) -> DataFrame:
-    """Pairs of one bucket that are in different groups so far: all pairs of small buckets, and each set with its bucket's smallest."""
-    members = shared.join(groups, "node", "left").select("band", "node", "n", F.coalesce("component", "node").alias("part"))
+def _unsettled(shared: DataFrame, groups: DataFrame) -> DataFrame:
+    """The members of all buckets that hold several groups so far, with the bucket's smallest set as ``leader``."""
+    members = shared.join(groups, "node", "left").select("band", "index", "node", "size", "n", F.coalesce("component", "node").alias("part"))
     mixed = members.groupBy("band").agg(
         F.min("part").alias("low"), F.max("part").alias("high"), F.min(F.struct("node", "part")).alias("leader")).where("low <> high").select("band", "leader")
-    open_members = members.join(mixed, "band")
-    led = open_members.where("part <> leader.part").select(
-        F.least("node", "leader.node").alias("a"), F.greatest("node", "leader.node").alias("b"))
-    few = open_members.where(F.col("n") <= SMALL_BUCKET).select("band", "node", "part")
-    other = few.select("band", F.col("node").alias("other"), F.col("part").alias("other_part"))
-    every = few.join(other, "band").where("node < other AND part <> other_part").select(F.col("node").alias("a"), F.col("other").alias("b"))
-    return led.union(every).distinct()
+    return members.join(mixed, "band")
+
+
+def _led_pairs(unsettled: DataFrame) -> DataFrame:
+    """Each set of a large bucket with the bucket's smallest, if they are in different groups."""
+    return unsettled.where((F.col("n") > SMALL_BUCKET) & (F.col("part") != F.col("leader.part"))).select(
+        F.col("leader.node").alias("a"), F.col("node").alias("b")).distinct()
 
 
 def _set_bytes(shingle: int) -> object:
@@ -221,6 +274,61 @@ def _set_bytes(shingle: int) -> object:
     return F.arrow_udf(pack, "binary")
 
 
+def _whole_buckets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """Tables of whole buckets from rows sorted by ``band``."""
+    rest = None
+    for batch in batches:
+        if batch.num_rows == 0:
+            continue
+        table = pa.Table.from_batches([batch])
+        table = table if rest is None else pa.concat_tables([rest, table])
+        band = table["band"].to_numpy()
+        last = int(np.searchsorted(band, band[-1]))
+        yield table.slice(0, last)
+        rest = table.slice(last)
+    if rest is not None:
+        yield rest
+
+
+def _bucket_links(percent: int) -> object:
+    """Linked pairs of sets of one bucket that are in different groups, from rows sorted by bucket."""
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for table in _whole_buckets(batches):
+            node, part = table["node"].to_numpy(), table["part"].to_numpy()
+            items = [np.frombuffer(x, np.uint64) for x in table["items"].to_pylist()]
+            size = np.array([len(x) for x in items], dtype=np.int64)
+            x, y = _pairs_within(np.unique(table["band"].to_numpy(), return_counts=True)[1])
+            near = (part[x] != part[y]) & (100 * np.minimum(size[x], size[y]) >= percent * np.maximum(size[x], size[y]))
+            x, y = x[near], y[near]
+            for first in range(0, len(x), 256):
+                i, j = x[first:first + 256], y[first:first + 256]
+                tagged = [np.concatenate([items[m] | np.uint64(at << 52) for at, m in enumerate(side)]) for side in (i, j)]
+                common = np.bincount((np.intersect1d(*tagged, assume_unique=True) >> np.uint64(52)).astype(np.int64), minlength=len(i))
+                linked = 100 * common >= percent * (size[i] + size[j] - common)
+                yield pa.RecordBatch.from_arrays([pa.array(node[i[linked]]), pa.array(node[j[linked]])], names=["a", "b"])
+
+    return compare
+
+
+def _small_bucket_links(unsettled: DataFrame, sets: DataFrame, texts: DataFrame, shingle: int, percent: int) -> DataFrame:
+    """Links between different groups in small buckets: registers first, then full sets.
+
+    Rows are sets in buckets, never pairs of sets, until links are found.
+    """
+    members = (
+        unsettled.where(F.col("n") <= SMALL_BUCKET).groupBy("node", "part", "size")
+        .agg(F.collect_list(F.struct("band", "index")).alias("buckets"), F.expr("bit_or(shiftleft(1L, index))").alias("small"))
+        .join(sets.select("node", "registers"), "node").select("node", "part", "size", "small", "registers", F.inline("buckets")))
+    likely = materialize(
+        members.groupBy("band").agg(F.collect_list(F.struct("node", "part", "size", "index", "small", "registers")).alias("members"))
+        .select("band", F.inline(_likely_members(percent)("members"))))
+    items = _texts_of(likely.select("node").distinct(), sets, texts).select("node", _set_bytes(shingle)("_text").alias("items"))
+    return (
+        likely.join(items, "node").select("band", "node", "part", "items").repartition("band").sortWithinPartitions("band")
+        .mapInArrow(_bucket_links(percent), "a long, b long").distinct())
+
+
 def _overlaps(a: list[np.ndarray], b: list[np.ndarray]) -> np.ndarray:
     """Intersection sizes of every set in ``a`` with every set in ``b``, as products of membership matrices."""
     common = np.intersect1d(np.concatenate(a), np.concatenate(b))
@@ -304,9 +412,12 @@ def group_near_duplicates(
         sketches.where("size > 0").groupBy("node")
         .agg(F.min(F.struct("_k1", "_k2", "size", "registers")).alias("one")).select("node", "one.*"))
     shared = materialize(_shared_buckets(sets))
-    links = materialize(_confirmed(_first_pairs(shared), sets, texts, shingle, percent))
+    links = materialize(_confirmed(_likely(_first_pairs(shared), sets, percent), sets, texts, shingle, percent))
     groups = connected_components(links)
-    more = materialize(_confirmed(_further_pairs(shared, groups), sets, texts, shingle, percent))
+    unsettled = materialize(_unsettled(shared, groups))
+    more = materialize(
+        _confirmed(_likely(_led_pairs(unsettled), sets, percent), sets, texts, shingle, percent)
+        .union(_small_bucket_links(unsettled, sets, texts, shingle, percent)))
     if not more.isEmpty():
         groups = connected_components(groups.union(more).toDF("a", "b"))
     rest = materialize(_crowded_links(shared, groups, sets, texts, shingle, percent))
